@@ -34,7 +34,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str, *keys: str) -> str:
     """A stable folder for one job over one input, so that a rerun finds its earlier stages."""
-    digest = hashlib.sha1("\x1f".join(keys).encode("utf-8")).hexdigest()[:12]
+    from shopseg import __version__
+
+    digest = hashlib.sha1("\x1f".join((__version__, *keys)).encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/shopseg/{job}/{digest}"
 
 
