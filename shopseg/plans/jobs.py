@@ -515,7 +515,7 @@ def dashboard_period_upsert(spark: SparkSession, folder: str, period_type: str |
         else _promo_period(p)
     )
     rows = dash.dashboard(p.t.card_activity, p.customer_labels, p.t.store_master, period)
-    return publish_dashboard(rows, table)
+    return publish_dashboard(rows, table, keep_other_periods=True)
 
 
 def segment_customers_saved_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,14 +76,14 @@ class Segmentation:
     def stage_path(self, name: str) -> str:
         return f"{self.stage_dir}/{name}"
 
-    def _stage(self, name: str, build) -> DataFrame:
+    def _stage(self, name: str, build, parallel: bool = False) -> DataFrame:
         if self.stage_dir is None:
             return build()
         path = self.stage_path(name)
         if self.resume and is_complete(self.spark, path):
             self.reused.append(name)
             return self.spark.read.parquet(path)
-        return write_stage(build(), path)
+        return write_stage(build(), path, parallel)
 
     # --- dimensions and lines -------------------------------------------------------
 
@@ -103,6 +103,7 @@ class Segmentation:
             lambda: ln.eligible_receipt_lines(
                 self.t.receipt_lines, self.t.item_master, c.window_start, c.window_end, c.year_key
             ),
+            parallel=True,
         )
 
     # --- catalogue ---------------------------------------------------------------------
@@ -263,10 +264,11 @@ class Segmentation:
         if self.stage_dir is None:
             return rows
         path = self.stage_path("dashboard")
-        if self.resume and is_complete(self.spark, path):
+        finished = is_complete(self.spark, path)
+        if self.resume and finished:
             self.reused.append("dashboard")
             return read_dashboard(self.spark, path)
-        return publish_dashboard(rows, path)
+        return publish_dashboard(rows, path, keep_other_periods=finished)
 
     def run(self) -> DataFrame:
         """Builds every stage in order (writing them when a stage folder is set) and
@@ -284,11 +286,15 @@ def read_dashboard(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*DASHBOARD_COLUMNS)
 
 
-def publish_dashboard(rows: DataFrame, path: str) -> DataFrame:
-    """Writes dashboard rows partitioned by period type, replacing only the periods present.
+def publish_dashboard(rows: DataFrame, path: str, keep_other_periods: bool = True) -> DataFrame:
+    """Writes dashboard rows partitioned by period type.
 
-    Dynamic partition overwrite swaps whole ``period_type`` partitions, so a refresh
-    keeps other periods and a rerun never duplicates rows.
+    With ``keep_other_periods`` (the table holds a finished earlier write) dynamic
+    partition overwrite swaps only the ``period_type`` partitions present in ``rows``,
+    so a refresh keeps other periods and a rerun never duplicates rows. Otherwise the
+    folder holds no trustworthy rows (it is absent or a write stopped part-way) and is
+    replaced whole.
     """
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period_type").parquet(path)
+    mode = "dynamic" if keep_other_periods else "static"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("period_type").parquet(path)
     return read_dashboard(rows.sparkSession, path)

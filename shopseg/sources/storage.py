@@ -63,13 +63,24 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(path)
 
 
-def write_stage(df: DataFrame, path: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a frame over the cluster when it arrives in fewer partitions than there
+    are task slots (a single large input file, say), so that the write and every later
+    scan of the written table run in parallel. Inputs that are already split are left
+    alone, so at scale this adds no shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def write_stage(df: DataFrame, path: str, parallel: bool = False) -> DataFrame:
     """Replaces a stage table and returns it read back from storage.
 
     Reading back cuts the lineage: later stages start from files, so a lost executor
-    recomputes at most the current stage.
+    recomputes at most the current stage. ``parallel`` spreads a large stage first.
     """
-    write_parquet(df, path, "overwrite")
+    write_parquet(spread(df) if parallel else df, path, "overwrite")
     return df.sparkSession.read.parquet(path)
 
 
