@@ -93,8 +93,31 @@ class SegmentConfig:
 
     def fingerprint(self) -> str:
         """A short stable hash of the configuration, used to tell runs apart."""
-        text = json.dumps(asdict(self), sort_keys=True, default=str)
-        return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+        return _digest(asdict(self))
+
+    def lines_key(self) -> str:
+        """What the eligible lines (and everything built only from them) depend on."""
+        return _digest([self.window_start, self.window_end, self.year_key])
+
+    def vectors_tag(self, source: str) -> str:
+        """What product vectors depend on: their source and, when trained, the sample and model settings."""
+        if source == "saved":
+            return "saved"
+        return "trained-" + _digest(
+            [self.training_territories, self.always_training_stores,
+             asdict(self.brand_family_embedding), asdict(self.family_embedding)]
+        )
+
+    def values_tag(self) -> str:
+        return f"pool{self.pool_size}"
+
+    def labels_tag(self) -> str:
+        return _digest([asdict(self.rules), self.excluded_store_prefixes, self.excluded_stores])
+
+
+def _digest(value) -> str:
+    text = json.dumps(value, sort_keys=True, default=str)
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
 DEFAULT_CONFIG = SegmentConfig()

@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Marks ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
-    returned unmarked and Spark plans a shuffle join, which adaptive execution may
-    still turn into a broadcast when the runtime size allows it.
+    The check reads at most ``max_rows + 1`` rows, once per distinct plan. Beyond the
+    bound the frame is returned unmarked and Spark plans a shuffle join, which
+    adaptive execution may still turn into a broadcast when the runtime size allows.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df
 
 
 def fixed_broadcast(df: DataFrame) -> DataFrame:

@@ -24,25 +24,25 @@ def value_bucket(value: Column) -> Column:
     return F.floor(clamped * F.lit(float(BUCKETS_PER_UNIT)))
 
 
-def smaller_counts(df: DataFrame, group: str, value: str) -> DataFrame:
-    """For each distinct non-NULL (group, value): ``_smaller`` = rows of the group with a
-    strictly smaller value, ``_count`` = non-NULL rows of the group."""
+def smaller_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """For each distinct non-NULL (groups, value): ``_smaller`` = rows of the group with
+    a strictly smaller value, ``_count`` = non-NULL rows of the group."""
     counts = (
         df.filter(F.col(value).isNotNull())
-        .groupBy(group, value)
+        .groupBy(*groups, value)
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_bucket", value_bucket(F.col(value)))
     )
-    within_bucket = Window.partitionBy(group, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    within_bucket = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = counts.withColumn("_local", F.coalesce(F.sum("_n").over(within_bucket), F.lit(0)))
-    bucket_sizes = counts.groupBy(group, "_bucket").agg(F.sum("_n").alias("_size"))
-    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_sizes = counts.groupBy(*groups, "_bucket").agg(F.sum("_n").alias("_size"))
+    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_sizes.select(
-        group,
+        *groups,
         "_bucket",
         F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy(group)).alias("_count"),
+        F.sum("_size").over(Window.partitionBy(*groups)).alias("_count"),
     )
-    return local.join(offsets, [group, "_bucket"]).select(
-        group, value, (F.col("_offset") + F.col("_local")).alias("_smaller"), "_count"
+    return local.join(offsets, [*groups, "_bucket"]).select(
+        *groups, value, (F.col("_offset") + F.col("_local")).alias("_smaller"), "_count"
     )

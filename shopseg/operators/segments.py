@@ -40,13 +40,23 @@ def decile_scores(values: DataFrame, value_cols=("value_d", "value_f", "value_p"
     very large city is spread over many tasks instead of sorted in one.
     """
     base = values.withColumns({f"_{c}_r": F.round(F.col(c), VALUE_DECIMALS) for c in value_cols})
+    stacked = base.select(
+        by,
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("_name"), F.col(f"_{c}_r").alias("_v")) for c in value_cols])
+        ).alias("_s"),
+    ).select(by, "_s._name", "_s._v")
+    counts = smaller_counts(stacked, [by, "_name"], "_v")
     out = base
     for col in value_cols:
         rounded = f"_{col}_r"
-        counts = smaller_counts(base.select(by, rounded), by, rounded).withColumnsRenamed(
-            {"_smaller": f"_{col}_smaller", "_count": f"_{col}_count"}
+        ranks = counts.filter(F.col("_name") == col).select(
+            by,
+            F.col("_v").alias(rounded),
+            F.col("_smaller").alias(f"_{col}_smaller"),
+            F.col("_count").alias(f"_{col}_count"),
         )
-        out = out.join(counts, [by, rounded], "left")
+        out = out.join(ranks, [by, rounded], "left")
     for col in value_cols:
         rounded = f"_{col}_r"
         out = out.withColumn(

@@ -94,13 +94,30 @@ def weighted_mean(value: str, weight: str, out: str):
     return F.try_divide(F.sum(F.col(weight) * F.col(value)), F.sum(weight)).alias(out)
 
 
-def discount_value(discounts: DataFrame, stats: DataFrame) -> DataFrame:
-    """``value_d``: discount depth weighted by reach and squared relative quantity."""
-    weights = stats.select("city_code", "item_id", "disc_weight", "unit_quantity")
+def discount_value(lines: DataFrame, stats: DataFrame) -> DataFrame:
+    """``value_d``: discount depth weighted by reach and squared relative quantity.
+
+    One join brings the top price and both weight inputs of the line's (city, item);
+    they depend on (city, item) alone, so adding them to the distinct key of
+    ``line_discounts`` keeps its rows.
+    """
+    s = stats.select("city_code", "item_id", "max_price", "disc_weight", "unit_quantity")
+    depth = F.when(
+        F.col("price").isNotNull() & F.col("max_price").isNotNull() & (F.col("max_price") != 0),
+        F.lit(1.0) - F.col("price") / F.col("max_price"),
+    )
+    distinct_lines = (
+        scored_lines(lines)
+        .join(s, ["city_code", "item_id"], "left")
+        .select(
+            "member_card", "city_code", "store_code", "ticket_id", "item_id", "dept_code",
+            depth.alias("disc_amplitude"), F.col("sales_qty").alias("quantity"), "disc_weight", "unit_quantity",
+        )
+        .distinct()
+    )
     w = F.col("disc_weight") * F.pow(F.try_divide(F.col("quantity"), F.col("unit_quantity")), F.lit(2))
     return (
-        discounts.join(weights, ["city_code", "item_id"], "left")
-        .withColumn("_w", w)
+        distinct_lines.withColumn("_w", w)
         .groupBy(*MEMBER_STORE)
         .agg(weighted_mean("disc_amplitude", "_w", "value_d"))
     )

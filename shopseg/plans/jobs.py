@@ -21,12 +21,12 @@ from shopseg.operators import embeddings as emb
 from shopseg.operators import lines as ln
 from shopseg.operators import segments as seg
 from shopseg.operators import value as val
-from shopseg.plans.segmentation import Segmentation, publish_dashboard, read_dashboard
+from shopseg.plans.segmentation import Segmentation, publish_dashboard
 from shopseg.schemas import CUSTOMER_LABELS
 from shopseg.sources.files import read_csv, write_csv
-from shopseg.sources.storage import run_dir, write_parquet, write_stage
+from shopseg.sources.storage import is_complete, run_dir, write_parquet, write_stage
 from shopseg.sources.tables import InputTables
-from shopseg.sources.vectors import check_vectors, save_vectors, vector_problem
+from shopseg.sources.vectors import check_vectors
 
 NO_NOISE = DEFAULT_CONFIG
 WITH_NOISE = DEFAULT_CONFIG.with_(rules=DEFAULT_CONFIG.rules.__class__(noise=True))
@@ -39,16 +39,11 @@ def _tables(spark: SparkSession, folder: str) -> InputTables:
 
 def _plan(spark: SparkSession, folder: str, config: SegmentConfig = DEFAULT_CONFIG, vectors: str = "saved") -> Segmentation:
     """A plan whose stages (lines, catalogue, values, labels...) are written once each
-    under a folder of their own as they are first used, so that later stages start
-    from files instead of re-running the whole lineage."""
-    return _staged(spark, folder, "stages", config, vectors)
-
-
-def _staged(spark: SparkSession, folder: str, job: str, config: SegmentConfig = DEFAULT_CONFIG,
-            vectors: str = "saved", resume: bool = False) -> Segmentation:
-    """A plan whose stages are written under the job's own folder."""
-    stage_dir = run_dir(spark, job, folder, config.fingerprint(), vectors)
-    return Segmentation(_tables(spark, folder), config, vectors, stage_dir=stage_dir, resume=resume)
+    as they are first used, so that later stages start from files instead of re-running
+    the whole lineage. Jobs of one process over the same input and configuration share
+    these stage tables."""
+    stage_dir = run_dir(spark, "stages", folder, config.lines_key())
+    return Segmentation(_tables(spark, folder), config, vectors, stage_dir=stage_dir, share=True)
 
 
 def _publish(spark: SparkSession, df: DataFrame, folder: str, job: str, table: str) -> DataFrame:
@@ -60,12 +55,12 @@ def _publish(spark: SparkSession, df: DataFrame, folder: str, job: str, table: s
 
 def current_departments(spark: SparkSession, folder: str) -> DataFrame:
     """Newest version of each department, written as the department table."""
-    return _staged(spark, folder, "current_departments").departments
+    return _plan(spark, folder).departments
 
 
 def family_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Family codes with English and Chinese names, written as the family dictionary."""
-    return _staged(spark, folder, "family_dictionary").families
+    return _plan(spark, folder).families
 
 
 def family_dictionary_four_char(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +70,7 @@ def family_dictionary_four_char(spark: SparkSession, folder: str) -> DataFrame:
 
 def eligible_receipt_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible, enriched loyalty lines of the 2025 window, written as the lines table."""
-    return _staged(spark, folder, "eligible_receipt_lines").lines
+    return _plan(spark, folder).lines
 
 
 def eligible_lines_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +113,7 @@ def inferred_brand_prefix(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_detail_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue of sold items with brand-family tokens, written as the item catalogue."""
-    return _staged(spark, folder, "item_detail_catalog").catalog
+    return _plan(spark, folder).catalog
 
 
 def sold_families(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +133,7 @@ def canonical_family_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def family_name_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue rows with their merged family name, written as the merged catalogue."""
-    return _staged(spark, folder, "family_name_merge").merged_catalog
+    return _plan(spark, folder).merged_catalog
 
 
 def brand_family_token_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,8 +251,7 @@ def training_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def _train_and_save(spark: SparkSession, folder: str, model: str) -> DataFrame:
     p = _plan(spark, folder, vectors="trained")
     trained = p.brand_family_vectors if model == MODEL_BRAND_FAMILY else p.family_vectors
-    path = f"{run_dir(spark, 'train_vectors', folder, model)}/vectors"
-    return save_vectors(trained, path).select("token", "vec")
+    return trained.select("token", "vec")
 
 
 def train_brand_family_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,14 +266,14 @@ def train_family_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def finest_amplitude_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trains brand-family vectors and scores every trained token on the premium axis."""
-    s = _staged(spark, folder, "finest_amplitude_job", vectors="trained")
+    s = _plan(spark, folder, vectors="trained")
     emb.require_anchors(s.brand_family_vectors, s.t.anchor_pairs, ("premium",))
     return s.premium_amplitude
 
 
 def pleasure_score_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trains family vectors and scores every family from utility to pleasure."""
-    s = _staged(spark, folder, "pleasure_score_job", vectors="trained")
+    s = _plan(spark, folder, vectors="trained")
     emb.require_anchors(s.family_vectors, s.t.anchor_pairs, ("pleasure",))
     return s.family_pleasure_scores
 
@@ -329,7 +323,7 @@ def pleasure_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """The three values per member and store, written as the customer value table."""
-    return _staged(spark, folder, "customer_value").customer_value
+    return _plan(spark, folder).customer_value
 
 
 def customer_value_pool_ten(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,12 +346,12 @@ def segment_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_labels_no_noise(spark: SparkSession, folder: str) -> DataFrame:
     """One label per member and store with noise off, written as the label table."""
-    return _staged(spark, folder, "customer_labels_no_noise", NO_NOISE).customer_labels
+    return _plan(spark, folder, NO_NOISE).customer_labels
 
 
 def customer_labels(spark: SparkSession, folder: str) -> DataFrame:
     """One label per member and store with seeded score noise, written as the label table."""
-    return _staged(spark, folder, "customer_labels", WITH_NOISE).customer_labels
+    return _plan(spark, folder, WITH_NOISE).customer_labels
 
 
 def discount_deciles_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,18 +491,28 @@ def label_shares(spark: SparkSession, folder: str, period_type: str | None = Non
     return dash.dashboard(p.t.card_activity, p.customer_labels, p.t.store_master, period)
 
 
+def _dashboard_table(spark: SparkSession, folder: str) -> str:
+    return f"{run_dir(spark, 'dashboard', folder)}/dashboard"
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Label shares for every requested period, replacing those periods in the dashboard table."""
-    p = _staged(spark, folder, "dashboard_refresh")
-    return p.dashboard
+    p = _plan(spark, folder)
+    rows = dash.dashboard(p.t.card_activity, p.customer_labels, p.t.store_master, p.periods)
+    table = _dashboard_table(spark, folder)
+    return publish_dashboard(rows, table, keep_other_periods=is_complete(spark, table))
 
 
 def dashboard_period_upsert(spark: SparkSession, folder: str, period_type: str | None = None,
                             date_start: date | None = None, date_end: date | None = None) -> DataFrame:
-    """Refreshes one period (by default PROMO) in the dashboard table and returns the table."""
-    p = _staged(spark, folder, "dashboard_refresh")
-    table = p.stage_path("dashboard")
-    p.dashboard  # the table as a full refresh leaves it
+    """Refreshes one period (by default PROMO) in the dashboard table and returns the table.
+
+    When no finished dashboard table exists yet, a full refresh creates it first.
+    """
+    table = _dashboard_table(spark, folder)
+    if not is_complete(spark, table):
+        dashboard_refresh(spark, folder)
+    p = _plan(spark, folder)
     period = (
         dash.explicit_period(spark, period_type, date_start, date_end)
         if period_type is not None
@@ -520,12 +524,12 @@ def dashboard_period_upsert(spark: SparkSession, folder: str, period_type: str |
 
 def segment_customers_saved_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job on saved vectors with noise off; writes every stage and the dashboard."""
-    return _staged(spark, folder, "segment_customers_saved_vectors").run()
+    return _plan(spark, folder).run()
 
 
 def segment_customers_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job with both embeddings trained here and noisy label scores."""
-    return _staged(spark, folder, "segment_customers_full_run", WITH_NOISE, vectors="trained").run()
+    return _plan(spark, folder, WITH_NOISE, vectors="trained").run()
 
 
 def resume_segment_customers(spark: SparkSession, folder: str, stage_dir: str) -> Segmentation:

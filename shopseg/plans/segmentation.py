@@ -49,6 +49,10 @@ STAGES = (
 
 VECTOR_SOURCES = ("saved", "trained")
 
+# Stage folders this process has written completely; a plan built with
+# ``share=True`` reads them instead of computing the same stage again.
+_written_here: set[str] = set()
+
 
 class Segmentation:
     """Stages of one run. ``vectors`` is ``saved`` (reloaded, checked) or ``trained``."""
@@ -60,6 +64,7 @@ class Segmentation:
         vectors: str = "saved",
         stage_dir: str | None = None,
         resume: bool = False,
+        share: bool = False,
     ):
         if vectors not in VECTOR_SOURCES:
             raise ValueError(f"vectors must be one of {VECTOR_SOURCES}")
@@ -69,6 +74,7 @@ class Segmentation:
         self.vectors_source = vectors
         self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
         self.resume = resume
+        self.share = share
         self.reused: list[str] = []
 
     # --- stage materialisation ----------------------------------------------------
@@ -76,14 +82,28 @@ class Segmentation:
     def stage_path(self, name: str) -> str:
         return f"{self.stage_dir}/{name}"
 
+    def _v(self, name: str) -> str:
+        """Stage name of a table that depends on the vectors, tagged by what they depend on."""
+        return f"{name}-{self.config.vectors_tag(self.vectors_source)}"
+
+    def _vp(self, name: str) -> str:
+        """Stage name of a table that depends on the vectors and the city pools."""
+        return f"{self._v(name)}-{self.config.values_tag()}"
+
+    def _vpl(self, name: str) -> str:
+        """Stage name of a table that also depends on the segment rules."""
+        return f"{self._vp(name)}-{self.config.labels_tag()}"
+
     def _stage(self, name: str, build, parallel: bool = False) -> DataFrame:
         if self.stage_dir is None:
             return build()
         path = self.stage_path(name)
-        if self.resume and is_complete(self.spark, path):
+        if (self.resume or (self.share and path in _written_here)) and is_complete(self.spark, path):
             self.reused.append(name)
             return self.spark.read.parquet(path)
-        return write_stage(build(), path, parallel)
+        out = write_stage(build(), path, parallel)
+        _written_here.add(path)
+        return out
 
     # --- dimensions and lines -------------------------------------------------------
 
@@ -165,11 +185,11 @@ class Segmentation:
 
     @cached_property
     def brand_family_vectors(self) -> DataFrame:
-        return self._stage("brand_family_vectors", lambda: self._vectors(MODEL_BRAND_FAMILY))
+        return self._stage(self._v("brand_family_vectors"), lambda: self._vectors(MODEL_BRAND_FAMILY))
 
     @cached_property
     def family_vectors(self) -> DataFrame:
-        return self._stage("family_vectors", lambda: self._vectors(MODEL_FAMILY))
+        return self._stage(self._v("family_vectors"), lambda: self._vectors(MODEL_FAMILY))
 
     @cached_property
     def vectors(self) -> DataFrame:
@@ -181,7 +201,7 @@ class Segmentation:
     @cached_property
     def premium_amplitude(self) -> DataFrame:
         return self._stage(
-            "premium_amplitude", lambda: emb.premium_amplitude(self.brand_family_vectors, self.t.anchor_pairs)
+            self._v("premium_amplitude"), lambda: emb.premium_amplitude(self.brand_family_vectors, self.t.anchor_pairs)
         )
 
     @cached_property
@@ -191,18 +211,18 @@ class Segmentation:
     @cached_property
     def family_pleasure_scores(self) -> DataFrame:
         return self._stage(
-            "family_pleasure_scores", lambda: emb.family_pleasure_scores(self.families, self.pleasure_scores)
+            self._v("family_pleasure_scores"), lambda: emb.family_pleasure_scores(self.families, self.pleasure_scores)
         )
 
     # --- values --------------------------------------------------------------------------
 
     @cached_property
     def pools(self) -> DataFrame:
-        return val.city_pools(self.lines, self.config.pool_size)
+        return self._stage(f"city_pools-{self.config.values_tag()}", lambda: val.city_pools(self.lines, self.config.pool_size))
 
     @cached_property
     def item_city_stats(self) -> DataFrame:
-        return val.item_city_stats(self.lines)
+        return self._stage("item_city_stats", lambda: val.item_city_stats(self.lines))
 
     @cached_property
     def member_tickets(self) -> DataFrame:
@@ -214,7 +234,7 @@ class Segmentation:
 
     @cached_property
     def discount_value(self) -> DataFrame:
-        return val.discount_value(self.line_discounts, self.item_city_stats)
+        return val.discount_value(self.lines, self.item_city_stats)
 
     @cached_property
     def rarity_weights(self) -> DataFrame:
@@ -231,7 +251,7 @@ class Segmentation:
     @cached_property
     def customer_value(self) -> DataFrame:
         return self._stage(
-            "customer_value",
+            self._vp("customer_value"),
             lambda: val.customer_value(self.member_tickets, self.discount_value, self.finest_value, self.pleasure_value),
         )
 
@@ -250,7 +270,7 @@ class Segmentation:
     def customer_labels(self) -> DataFrame:
         c = self.config
         return self._stage(
-            "customer_labels",
+            self._vpl("customer_labels"),
             lambda: seg.customer_labels(self.customer_value, c.rules, c.excluded_store_prefixes, c.excluded_stores),
         )
 
@@ -263,7 +283,7 @@ class Segmentation:
         rows = dash.dashboard(self.t.card_activity, self.customer_labels, self.t.store_master, self.periods)
         if self.stage_dir is None:
             return rows
-        path = self.stage_path("dashboard")
+        path = self.stage_path(self._vpl("dashboard"))
         finished = is_complete(self.spark, path)
         if self.resume and finished:
             self.reused.append("dashboard")
