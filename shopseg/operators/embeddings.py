@@ -115,22 +115,56 @@ def purchase_sentences(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy(*SENTENCE_KEYS).agg(F.transform(ordered, lambda s: s["token"]).alias("tokens"))
 
 
+CORPUS_SCHEMA = (
+    "store_code string, member_card string, first_time timestamp_ntz, first_ticket long, first_item long, "
+    "first_token string, tokens array<string>"
+)
+
+
+def _cut_pieces(chunk: int):
+    """Cuts each partition's sorted token rows into pieces of at most ``chunk`` tokens
+    that never span two (store, member) sentences."""
+    import pandas as pd
+
+    def cut(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        same = (pdf["store_code"] == pdf["store_code"].shift()) & (pdf["member_card"] == pdf["member_card"].shift())
+        run = (~same).cumsum()
+        piece = pdf.groupby(run).cumcount() // chunk
+        grouped = pdf.groupby([run, piece], sort=True)
+        first = grouped.first()
+        yield pd.DataFrame(
+            {
+                "store_code": first["store_code"].to_numpy(),
+                "member_card": first["member_card"].to_numpy(),
+                "first_time": first["trxn_time"].to_numpy(),
+                "first_ticket": first["ticket_id"].to_numpy(),
+                "first_item": first["item_id"].to_numpy(),
+                "first_token": first["token"].to_numpy(),
+                "tokens": grouped["token"].agg(list).to_numpy(),
+            }
+        )
+
+    return cut
+
+
 def training_corpus(tokens: DataFrame, chunk: int) -> DataFrame:
     """Purchase sentences cut into consecutive pieces of at most ``chunk`` tokens.
 
-    Word2Vec cuts longer sentences the same way, so training sees the same windows;
-    cutting before grouping keeps a very long history (such as a shared till card)
-    from being gathered into one row. Rows are ordered so that a seeded fit repeats.
+    Token rows are range-partitioned on the full sentence order (store, member, time,
+    ticket, item, token), so even the history of a card shared by a tenth of all
+    shoppers is spread over many tasks; each task cuts its sorted rows into pieces.
+    Word2Vec cuts long sentences into pieces of the same bound, so training sees the
+    same kind of windows. Pieces come back in sentence order, so a seeded fit repeats.
     """
-    position = F.row_number().over(Window.partitionBy(*SENTENCE_KEYS).orderBy(*TOKEN_ORDER)) - 1
-    pieces = (
-        tokens.withColumn("_pos", position)
-        .withColumn("_piece", F.floor(F.col("_pos") / chunk))
-        .groupBy(*SENTENCE_KEYS, "_piece")
-        .agg(F.array_sort(F.collect_list(F.struct("_pos", "token"))).alias("_items"))
-    )
-    return pieces.select(*SENTENCE_KEYS, "_piece", F.transform("_items", lambda s: s["token"]).alias("tokens")).orderBy(
-        *SENTENCE_KEYS, "_piece"
+    order = [*SENTENCE_KEYS, *TOKEN_ORDER]
+    ranged = tokens.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    pieces = ranged.mapInPandas(_cut_pieces(chunk), CORPUS_SCHEMA)
+    return pieces.orderBy(*SENTENCE_KEYS, "first_time", "first_ticket", "first_item", "first_token").select(
+        *SENTENCE_KEYS, "tokens"
     )
 
 

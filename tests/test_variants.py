@@ -123,3 +123,23 @@ def test_plans_stay_in_the_jvm(spark, sf001, name):
         assert python_node not in text
     if name == "eligible_receipt_lines":
         assert "PushedFilters: [IsNotNull(sales_qty)" in df._jdf.queryExecution().executedPlan().toString() or "GreaterThan(sales_qty,0.0)" in text
+
+
+def test_training_pieces_rebuild_whole_sentences(spark):
+    from datetime import datetime, timedelta
+
+    base = datetime(2025, 3, 1)
+    rows = [("S1", "HOT", base + timedelta(minutes=i // 3), i // 3, i % 3, f"t{i % 17}") for i in range(2500)]
+    rows += [("S1", f"m{j}", base + timedelta(hours=j), j, 1, f"t{j % 5}") for j in range(40)]
+    rows += [("S2", "HOT", base, 1, 1, "t1"), ("S2", "HOT", base, 1, 1, "t1")]
+    tokens = spark.createDataFrame(
+        rows, "store_code string, member_card string, trxn_time timestamp_ntz, ticket_id long, item_id long, token string"
+    )
+    pieces = emb.training_corpus(tokens, 100).collect()
+    assert all(len(p["tokens"]) <= 100 for p in pieces)
+    rebuilt = defaultdict(list)
+    for p in pieces:
+        rebuilt[(p["store_code"], p["member_card"])].extend(p["tokens"])
+    whole = {(r["store_code"], r["member_card"]): r["tokens"] for r in emb.purchase_sentences(tokens).collect()}
+    assert dict(rebuilt) == whole
+    assert len([p for p in pieces if p["member_card"] == "HOT" and p["store_code"] == "S1"]) >= 25
