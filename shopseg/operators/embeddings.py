@@ -277,14 +277,16 @@ def axis_positions(axis_row: DataFrame) -> DataFrame:
 def project_on_axis(vectors: DataFrame, axis_row: DataFrame, model: str) -> DataFrame:
     """(token, score): the axis dotted with each unit vector of ``model``.
 
-    The axis is a single row, so it is broadcast to every task.
+    The axis is one short vector (32 or 8 numbers); it is read once and written into
+    the expression as a constant, so scoring is a plain projection with no join.
     """
+    axis = axis_row.select("axis_vec").first()["axis_vec"]
+    constant = F.array(*[F.lit(float(x)) for x in axis])
     return (
         vectors.filter(F.col("model") == model)
         .select("token", "vec")
         .dropDuplicates(["token"])
-        .crossJoin(F.broadcast(axis_row.select("axis_vec")))
-        .select("token", dot(F.col("axis_vec"), unit(F.col("vec"))).alias("score"))
+        .select("token", dot(constant, unit(F.col("vec"))).alias("score"))
     )
 
 
@@ -296,12 +298,16 @@ def premium_amplitude(vectors: DataFrame, anchors: DataFrame) -> DataFrame:
 
 
 def min_max_scale(scores: DataFrame, col: str = "score", out: str = "n_score") -> DataFrame:
-    """``(x - min) / (max - min)`` over the whole table; NULL when all values tie."""
-    bounds = scores.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    return scores.crossJoin(F.broadcast(bounds)).withColumn(
-        out,
-        F.when(F.col("_hi") > F.col("_lo"), (F.col(col) - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))),
-    ).drop("_lo", "_hi")
+    """``(x - min) / (max - min)`` over the whole table; NULL when all values tie.
+
+    The two bounds come from one aggregate (combined map-side) and enter the
+    expression as constants.
+    """
+    bounds = scores.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    if lo is None or hi is None or not hi > lo:
+        return scores.withColumn(out, F.lit(None).cast("double"))
+    return scores.withColumn(out, (F.col(col) - F.lit(lo)) / F.lit(hi - lo))
 
 
 def pleasure_scores(vectors: DataFrame, anchors: DataFrame) -> DataFrame:
