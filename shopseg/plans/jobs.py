@@ -21,6 +21,7 @@ from shopseg.operators import embeddings as emb
 from shopseg.operators import lines as ln
 from shopseg.operators import segments as seg
 from shopseg.operators import value as val
+from shopseg.operators.joins import fixed_broadcast
 from shopseg.plans.segmentation import Segmentation, publish_dashboard
 from shopseg.schemas import CUSTOMER_LABELS
 from shopseg.sources.files import read_csv, write_csv
@@ -402,6 +403,33 @@ def members_with_several_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """What each label means in each city: member-store rows, average tickets and the
+    average of each of the three values (NULL values skipped), unlabelled rows as none."""
+    p = _plan(spark, folder)
+    values = p.customer_value.select("member_card", "city_code", "store_code", "value_d", "value_f", "value_p")
+    rows = p.customer_labels.join(values, ["member_card", "city_code", "store_code"], "left")
+    return rows.groupBy("city_code", F.coalesce("label", F.lit("none")).alias("label")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg("ticket_num").alias("avg_tickets"),
+        F.avg("value_d").alias("avg_value_d"),
+        F.avg("value_f").alias("avg_value_f"),
+        F.avg("value_p").alias("avg_value_p"),
+    )
+
+
+def store_label_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Label shares among the scored members of each store, with the store's format, so
+    store teams see which segments their loyal shoppers fall into."""
+    p = _plan(spark, folder)
+    counted = p.customer_labels.groupBy("store_code", F.coalesce("label", F.lit("none")).alias("label")).agg(
+        F.count(F.lit(1)).alias("pairs")
+    )
+    shares = counted.withColumn("share", F.col("pairs") / F.sum("pairs").over(Window.partitionBy("store_code")))
+    formats = fixed_broadcast(p.t.store_master.select("store_code", "store_format"))
+    return shares.join(formats, "store_code", "left").select("store_code", "store_format", "label", "pairs", "share")
+
+
 def label_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Label moves between the first and second half of 2025 for pairs in both halves."""
     first = _plan(spark, folder, DEFAULT_CONFIG.with_(window_end=date(2025, 7, 1))).customer_labels
