@@ -21,6 +21,9 @@ LABEL_COLUMNS = (
     "smart_shopper", "bargain", "finest", "pleasure", "quick", "label",
 )
 FLAG_COLUMNS = LABEL_COLUMNS[:-1]
+DECILE_COLUMNS = (
+    "member_card", "city_code", "store_code", "ticket_num", "value_d", "value_f", "value_p", "d_score", "f_score", "p_score",
+)
 
 
 def exclude_stores(values: DataFrame, prefixes: tuple[str, ...], codes: tuple[str, ...]) -> DataFrame:

@@ -86,14 +86,17 @@ def lines_family_from_item(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_receipt_lines_validated(spark: SparkSession, folder: str) -> DataFrame:
-    """Reads receipt lines against their declared schema, writes clean and quarantined
-    lines (with the first failing rule) and returns lines and tickets per reason."""
+    """Reads receipt lines against their declared schema, writes the clean lines and the
+    quarantined lines with the first rule they fail, and returns lines and tickets per
+    reason (``ok`` for clean lines)."""
     t = _tables(spark, folder)
     c = DEFAULT_CONFIG
     classified = ln.classify_lines(t.receipt_lines, c.window_start, c.window_end, c.year_key)
     base = run_dir(spark, "ingest_receipt_lines_validated", folder)
     write_parquet(classified, f"{base}/classified", partition_by=("reason",))
     stored = spark.read.parquet(f"{base}/classified")
+    write_parquet(stored.filter(F.col("reason") == "ok").drop("reason"), f"{base}/clean_lines")
+    write_parquet(stored.filter(F.col("reason") != "ok"), f"{base}/quarantined_lines")
     return ln.reason_summary(stored)
 
 
@@ -180,8 +183,12 @@ def anchor_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def semantic_axes(spark: SparkSession, folder: str) -> DataFrame:
-    """Premium and pleasure axes from anchor pairs, one row per axis and position."""
+    """Premium and pleasure axes from anchor pairs, one row per axis and position.
+
+    Both axes' anchors are checked first, so a failure names every missing token.
+    """
     t = _tables(spark, folder)
+    emb.require_anchors(t.saved_vectors, t.anchor_pairs)
     premium = emb.axis_positions(emb.semantic_axis(t.saved_vectors, t.anchor_pairs, "premium"))
     pleasure = emb.axis_positions(emb.semantic_axis(t.saved_vectors, t.anchor_pairs, "pleasure"))
     return premium.unionByName(pleasure)

@@ -260,7 +260,8 @@ class Segmentation:
     @cached_property
     def decile_scores(self) -> DataFrame:
         c = self.config
-        return seg.decile_scores(seg.exclude_stores(self.customer_value, c.excluded_store_prefixes, c.excluded_stores))
+        scored = seg.decile_scores(seg.exclude_stores(self.customer_value, c.excluded_store_prefixes, c.excluded_stores))
+        return scored.select(*seg.DECILE_COLUMNS)
 
     @cached_property
     def segment_flags(self) -> DataFrame:
