@@ -143,3 +143,23 @@ def test_training_pieces_rebuild_whole_sentences(spark):
     whole = {(r["store_code"], r["member_card"]): r["tokens"] for r in emb.purchase_sentences(tokens).collect()}
     assert dict(rebuilt) == whole
     assert len([p for p in pieces if p["member_card"] == "HOT" and p["store_code"] == "S1"]) >= 25
+
+
+def test_table_modes_and_sources(spark, sf0001):
+    from shopseg.sources.files import write_table
+    from shopseg.sources.tables import read_source, read_table, table_path
+
+    stores = read_source(spark, "parquet", path=table_path(sf0001, "store_master"), view="stores_view")
+    assert spark.sql("SELECT count(*) FROM stores_view").first()[0] == stores.count()
+    name = "shopseg_mode_check"
+    write_table(stores, name, "overwrite")
+    write_table(stores.limit(1), name, "ignore")
+    assert read_table(spark, name).count() == stores.count()
+    write_table(stores, name, "append")
+    assert read_table(spark, name).count() == 2 * stores.count()
+    with pytest.raises(Exception):
+        write_table(stores, name, "errorifexists")
+    with pytest.raises(ValueError):
+        write_table(stores, name, "merge")
+    write_table(stores, name, "overwrite")
+    assert read_table(spark, name).count() == stores.count()
