@@ -34,38 +34,38 @@ def exclude_stores(values: DataFrame, prefixes: tuple[str, ...], codes: tuple[st
     return values.filter(keep)
 
 
-def decile_scores(values: DataFrame, value_cols=("value_d", "value_f", "value_p"), by: str = "city_code") -> DataFrame:
+def decile_scores(
+    values: DataFrame,
+    value_cols=("value_d", "value_f", "value_p"),
+    by: str = "city_code",
+    keys=("member_card", "city_code", "store_code"),
+) -> DataFrame:
     """Adds a decile score per value within each city.
 
     Values are compared at 9 decimals. With ``m`` non-NULL values in the city and ``r``
     of them strictly smaller, the score is ``ceil(10 r / (m - 1)) / 10``; NULL values
-    and the city minimum score NULL. Ranks come from a distributed exact count, so a
-    very large city is spread over many tasks instead of sorted in one.
+    and the city minimum score NULL.
+
+    The three values are stacked into one long table of non-NULL values, so NULLs never
+    meet a join key. Ranks come from a distributed exact count (no city is sorted in
+    one task); scores are pivoted back by the row key, which is unique and spreads
+    evenly, and joined to the rows.
     """
-    base = values.withColumns({f"_{c}_r": F.round(F.col(c), VALUE_DECIMALS) for c in value_cols})
-    stacked = base.select(
-        by,
+    keys = list(keys)
+    stacked = values.select(
+        *keys,
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("_name"), F.col(f"_{c}_r").alias("_v")) for c in value_cols])
+            F.array(*[F.struct(F.lit(c).alias("_name"), F.round(F.col(c), VALUE_DECIMALS).alias("_v")) for c in value_cols])
         ).alias("_s"),
-    ).select(by, "_s._name", "_s._v")
-    counts = smaller_counts(stacked, [by, "_name"], "_v")
-    out = base
-    for col in value_cols:
-        rounded = f"_{col}_r"
-        ranks = counts.filter(F.col("_name") == col).select(
-            by,
-            F.col("_v").alias(rounded),
-            F.col("_smaller").alias(f"_{col}_smaller"),
-            F.col("_count").alias(f"_{col}_count"),
-        )
-        out = out.join(ranks, [by, rounded], "left")
-    for col in value_cols:
-        rounded = f"_{col}_r"
-        out = out.withColumn(
-            SCORE_OF[col], decile_from_rank(F.col(f"_{col}_smaller"), F.col(f"_{col}_count"), F.col(rounded))
-        ).drop(rounded, f"_{col}_smaller", f"_{col}_count")
-    return out
+    ).select(*keys, "_s._name", "_s._v").filter(F.col("_v").isNotNull())
+    ranks = smaller_counts(stacked, [by, "_name"], "_v")
+    scored = stacked.join(ranks, [by, "_name", "_v"]).select(
+        *keys, "_name", decile_from_rank(F.col("_smaller"), F.col("_count"), F.col("_v")).alias("_score")
+    )
+    wide = scored.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_name") == c, F.col("_score"))).alias(SCORE_OF[c]) for c in value_cols]
+    )
+    return values.join(wide, keys, "left")
 
 
 def _nonnull_and(cond: Column) -> Column:

@@ -178,15 +178,15 @@ def test_repeated_line_and_zero_price(spark):
     ],
 )
 def test_deciles(spark, values, scores):
-    rows = [(f"m{i}", "C", float(v) if v is not None else None) for i, v in enumerate(values)]
-    df = spark.createDataFrame(rows, "member_card string, city_code string, value_d double")
+    rows = [(f"m{i}", "C", "S", float(v) if v is not None else None) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "member_card string, city_code string, store_code string, value_d double")
     got = {r["member_card"]: r["d_score"] for r in seg.decile_scores(df, value_cols=("value_d",)).collect()}
     assert [got[f"m{i}"] for i in range(len(values))] == scores
 
 
 def test_deciles_monotone_and_partition_independent(spark):
-    rows = [(f"m{i}", f"C{i % 3}", float((i * 37) % 101) / 7) for i in range(600)]
-    df = spark.createDataFrame(rows, "member_card string, city_code string, value_d double")
+    rows = [(f"m{i}", f"C{i % 3}", "S", float((i * 37) % 101) / 7) for i in range(600)]
+    df = spark.createDataFrame(rows, "member_card string, city_code string, store_code string, value_d double")
     a = seg.decile_scores(df.repartition(5), value_cols=("value_d",)).collect()
     b = seg.decile_scores(df.repartition(1), value_cols=("value_d",)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
