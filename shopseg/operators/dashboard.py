@@ -94,14 +94,13 @@ def period_shoppers(activity: DataFrame, periods: DataFrame, closed_end: bool =
 def label_shoppers(shoppers: DataFrame, labels: DataFrame, stores: DataFrame) -> DataFrame:
     """Adds each shopper's label by (card, store) and the store format.
 
-    Shoppers without a card can match no label; they skip the join instead of all
-    hashing to one task as NULL keys would.
+    Shoppers are already distinct per period and cell, so shoppers without a card are
+    at most one row per (period, banner, store, territory, category) and their NULL
+    key cannot overload one task of the join.
     """
     lab = labels.select("member_card", "store_code", "label")
     formats = fixed_broadcast(stores.select("store_code", "store_format"))
-    carded = shoppers.filter(F.col("member_card").isNotNull()).join(lab, ["member_card", "store_code"], "left")
-    cardless = shoppers.filter(F.col("member_card").isNull()).withColumn("label", F.lit(None).cast("string"))
-    return carded.unionByName(cardless).join(formats, "store_code", "left")
+    return shoppers.join(lab, ["member_card", "store_code"], "left").join(formats, "store_code", "left")
 
 
 def with_format(shoppers: DataFrame, stores: DataFrame) -> DataFrame:
