@@ -64,15 +64,19 @@ def representative_stores(
     return middle.unionByName(largest).unionByName(fixed).distinct()
 
 
+def member_digit_filter(df: DataFrame, digits: str = "0123456789") -> DataFrame:
+    """Keeps rows whose card ends with one of ``digits``; with all ten digits only cards
+    ending otherwise (temporary cards ending in X, say) drop out."""
+    return df.filter(F.substring("member_card", -1, 1).isin(*digits))
+
+
 def training_lines(lines: DataFrame, stores: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines of the sampled stores by cards ending in a digit, with their tokens.
 
     Each line is left-joined to the catalogue by item, so an item with two catalogue
     rows yields two rows and an unknown item one row with NULL tokens.
     """
-    picked = lines.filter(F.col("member_card").rlike("[0-9]$")).join(
-        fixed_broadcast(stores), "store_code", "left_semi"
-    )
+    picked = member_digit_filter(lines).join(fixed_broadcast(stores), "store_code", "left_semi")
     tokens = catalog.select(
         "item_id", F.col("brand_family_").alias("brand_family"), F.col("family_chn_name").alias("_family_chn_name")
     )

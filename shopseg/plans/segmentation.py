@@ -9,6 +9,7 @@ its folder (never appended to).
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -50,8 +51,16 @@ STAGES = (
 VECTOR_SOURCES = ("saved", "trained")
 
 # Stage folders this process has written completely; a plan built with
-# ``share=True`` reads them instead of computing the same stage again.
+# ``share=True`` reads them instead of computing the same stage again. One lock per
+# folder keeps two threads of one process from writing the same stage at once.
 _written_here: set[str] = set()
+_folder_locks: dict[str, threading.Lock] = {}
+_locks_guard = threading.Lock()
+
+
+def _folder_lock(path: str) -> threading.Lock:
+    with _locks_guard:
+        return _folder_locks.setdefault(path, threading.Lock())
 
 
 class Segmentation:
@@ -98,12 +107,13 @@ class Segmentation:
         if self.stage_dir is None:
             return build()
         path = self.stage_path(name)
-        if (self.resume or (self.share and path in _written_here)) and is_complete(self.spark, path):
-            self.reused.append(name)
-            return self.spark.read.parquet(path)
-        out = write_stage(build(), path, parallel)
-        _written_here.add(path)
-        return out
+        with _folder_lock(path):
+            if (self.resume or (self.share and path in _written_here)) and is_complete(self.spark, path):
+                self.reused.append(name)
+                return self.spark.read.parquet(path)
+            out = write_stage(build(), path, parallel)
+            _written_here.add(path)
+            return out
 
     # --- dimensions and lines -------------------------------------------------------
 
