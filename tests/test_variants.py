@@ -163,3 +163,25 @@ def test_table_modes_and_sources(spark, sf0001):
         write_table(stores, name, "merge")
     write_table(stores, name, "overwrite")
     assert read_table(spark, name).count() == stores.count()
+
+
+def test_approx_cell_cards_within_bounds(spark, sf001):
+    from shopseg.operators import dashboard as dash
+    from shopseg.sources.tables import InputTables
+
+    t = InputTables(spark, sf001)
+    shoppers = dash.with_format(dash.period_shoppers(t.card_activity, dash.reporting_periods(t.report_periods)), t.store_master)
+    cell = ["period_type", *dash.CELL]
+    exact = {
+        tuple(r[c] for c in cell): (r["cards"], r["total"])
+        for r in shoppers.groupBy(*cell).agg(F.countDistinct("member_card").alias("cards"), F.count(F.lit(1)).alias("total")).collect()
+    }
+    approx = {tuple(r[c] for c in cell): (r["cards"], r["total"]) for r in jobs.approx_period_shopper_counts(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    errors = []
+    for k, (cards, total) in exact.items():
+        assert approx[k][1] == total
+        if cards:
+            errors.append(abs(approx[k][0] - cards) / cards)
+    assert max(errors) <= 0.2
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
