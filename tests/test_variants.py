@@ -185,3 +185,12 @@ def test_approx_cell_cards_within_bounds(spark, sf001):
             errors.append(abs(approx[k][0] - cards) / cards)
     assert max(errors) <= 0.2
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from shopseg.__main__ import available_jobs, main
+
+    assert {"customer_labels_no_noise", "dashboard_refresh", "streaming_eligible_lines"} <= set(available_jobs())
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "families")
+    assert main(["run", "family_dictionary", "--input", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.family_dictionary(spark, sf0001).count()
