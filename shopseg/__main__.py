@@ -5,7 +5,7 @@
     python -m shopseg run segment_customers_saved_vectors --input /data/retail --output /data/out/dashboard
 
 The job's stage tables go under the folder named by ``spark.checkpoint.dir``; the
-result is written as Parquet to ``--output`` (replacing earlier contents) or shown.
+result is written as Parquet to ``--output``, which must not exist yet, or shown.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--input", required=True, help="folder holding the input tables as Parquet")
-    run.add_argument("--output", help="folder to write the result to (Parquet); shown when absent")
+    run.add_argument("--output", help="new folder to write the result to (Parquet); shown when absent")
     args = parser.parse_args(argv)
 
     known = available_jobs()
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"shopseg-{args.job}").getOrCreate()
     result = known[args.job](spark, args.input)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(50, truncate=False)
     return 0

@@ -8,11 +8,14 @@ from pyspark.sql import types as T
 TABLE_MODES = ("overwrite", "ignore", "errorifexists", "append")
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Exports a table as a CSV folder with a header line.
 
-    NULL is written as an empty unquoted field and the empty string as ``""``, so both
-    survive a round trip. Doubles are written with full precision.
+    By default an existing folder is left alone and the write fails; pass
+    ``mode="overwrite"`` only for a folder this job owns.
+
+    NULL is written as an empty field and read back as NULL; doubles are written with
+    full precision, so numbers survive a round trip unchanged.
     """
     (
         df.write.mode(mode)
@@ -37,8 +40,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, name: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:
-    """Writes a catalog table: replace, create only if absent, create or fail, or append."""
+def write_table(df: DataFrame, name: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> None:
+    """Writes a catalog table: replace, create only if absent, create or fail (the
+    default), or append."""
     if mode not in TABLE_MODES:
         raise ValueError(f"mode must be one of {TABLE_MODES}, not {mode!r}")
     writer = df.write.mode(mode)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shopseg.config import VECTOR_SIZES
 
 
-def save_vectors(vectors: DataFrame, path: str) -> DataFrame:
-    """Stores (model, token, vec) rows as Parquet, replacing earlier contents."""
-    vectors.select("model", "token", "vec").write.mode("overwrite").parquet(path)
+def save_vectors(vectors: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Stores (model, token, vec) rows as Parquet; an existing folder is replaced only
+    with ``mode="overwrite"``."""
+    vectors.select("model", "token", "vec").write.mode(mode).parquet(path)
     return vectors.sparkSession.read.parquet(path)
 
 

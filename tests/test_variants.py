@@ -70,7 +70,9 @@ def test_labels_csv_round_trip_keeps_odd_values(spark):
     labels = spark.createDataFrame(rows, CUSTOMER_LABELS)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "labels")
     write_csv(labels, path)
-    write_csv(labels, path)
+    with pytest.raises(Exception):
+        write_csv(labels, path)
+    write_csv(labels, path, mode="overwrite")
     back = read_csv(spark, path, CUSTOMER_LABELS)
     assert sorted(back.collect()) == sorted(labels.collect())
 
@@ -152,7 +154,7 @@ def test_table_modes_and_sources(spark, sf0001):
     stores = read_source(spark, "parquet", path=table_path(sf0001, "store_master"), view="stores_view")
     assert spark.sql("SELECT count(*) FROM stores_view").first()[0] == stores.count()
     name = "shopseg_mode_check"
-    write_table(stores, name, "overwrite")
+    write_table(stores, name)
     write_table(stores.limit(1), name, "ignore")
     assert read_table(spark, name).count() == stores.count()
     write_table(stores, name, "append")
