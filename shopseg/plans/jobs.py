@@ -7,6 +7,7 @@ so that reruns replace their own output.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,12 +39,17 @@ def _tables(spark: SparkSession, folder: str) -> InputTables:
     return InputTables(spark, folder)
 
 
+# Shared stage folders belong to one process, so concurrent processes never write the
+# same folder.
+_PROCESS_TOKEN = uuid.uuid4().hex
+
+
 def _plan(spark: SparkSession, folder: str, config: SegmentConfig = DEFAULT_CONFIG, vectors: str = "saved") -> Segmentation:
     """A plan whose stages (lines, catalogue, values, labels...) are written once each
     as they are first used, so that later stages start from files instead of re-running
     the whole lineage. Jobs of one process over the same input and configuration share
     these stage tables."""
-    stage_dir = run_dir(spark, "stages", folder, config.lines_key())
+    stage_dir = run_dir(spark, "stages", folder, config.lines_key(), _PROCESS_TOKEN)
     return Segmentation(_tables(spark, folder), config, vectors, stage_dir=stage_dir, share=True)
 
 
