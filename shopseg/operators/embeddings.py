@@ -113,21 +113,24 @@ def family_tokens(lines: DataFrame) -> DataFrame:
     return token_lines(lines, family_token(F.col("family_chn_name")))
 
 
-def purchase_sentences(tokens: DataFrame) -> DataFrame:
-    """One ordered token list per (store, member): time, ticket, item, then token."""
-    ordered = F.array_sort(F.collect_list(F.struct(*TOKEN_ORDER)))
-    return tokens.groupBy(*SENTENCE_KEYS).agg(F.transform(ordered, lambda s: s["token"]).alias("tokens"))
+def purchase_sentences(tokens: DataFrame, chunk: int = 1000) -> DataFrame:
+    """One ordered token list per (store, member): time, ticket, item, then token.
+
+    The ordering runs distributed (see ``sentence_pieces``); only bounded pieces are
+    gathered per sentence and joined end to end, so a very long history is never
+    sorted in one task. The result row itself holds the whole sentence.
+    """
+    pieces = sentence_pieces(tokens, chunk)
+    ordered = F.array_sort(F.collect_list(F.struct("part", "seq", "tokens")))
+    return pieces.groupBy(*SENTENCE_KEYS).agg(F.flatten(F.transform(ordered, lambda p: p["tokens"])).alias("tokens"))
 
 
-CORPUS_SCHEMA = (
-    "store_code string, member_card string, first_time timestamp_ntz, first_ticket long, first_item long, "
-    "first_token string, tokens array<string>"
-)
+PIECE_SCHEMA = "store_code string, member_card string, part int, seq long, tokens array<string>"
 
 
 def _cut_pieces(chunk: int):
     """Cuts each partition's sorted token rows into pieces of at most ``chunk`` tokens
-    that never span two (store, member) sentences."""
+    that never span two (store, member) sentences, numbered in order."""
     import pandas as pd
 
     def cut(batches):
@@ -144,10 +147,8 @@ def _cut_pieces(chunk: int):
             {
                 "store_code": first["store_code"].to_numpy(),
                 "member_card": first["member_card"].to_numpy(),
-                "first_time": first["trxn_time"].to_numpy(),
-                "first_ticket": first["ticket_id"].to_numpy(),
-                "first_item": first["item_id"].to_numpy(),
-                "first_token": first["token"].to_numpy(),
+                "part": first["_part"].to_numpy(),
+                "seq": range(len(first)),
                 "tokens": grouped["token"].agg(list).to_numpy(),
             }
         )
@@ -155,21 +156,31 @@ def _cut_pieces(chunk: int):
     return cut
 
 
-def training_corpus(tokens: DataFrame, chunk: int) -> DataFrame:
-    """Purchase sentences cut into consecutive pieces of at most ``chunk`` tokens.
+def sentence_pieces(tokens: DataFrame, chunk: int) -> DataFrame:
+    """Sentences as consecutive pieces of at most ``chunk`` tokens, each tagged with its
+    range partition and its place there, which together give sentence order.
 
     Token rows are range-partitioned on the full sentence order (store, member, time,
     ticket, item, token), so even the history of a card shared by a tenth of all
     shoppers is spread over many tasks; each task cuts its sorted rows into pieces.
-    Word2Vec cuts long sentences into pieces of the same bound, so training sees the
-    same kind of windows. Pieces come back in sentence order, so a seeded fit repeats.
     """
     order = [*SENTENCE_KEYS, *TOKEN_ORDER]
-    ranged = tokens.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
-    pieces = ranged.mapInPandas(_cut_pieces(chunk), CORPUS_SCHEMA)
-    return pieces.orderBy(*SENTENCE_KEYS, "first_time", "first_ticket", "first_item", "first_token").select(
-        *SENTENCE_KEYS, "tokens"
+    ranged = (
+        tokens.select(*order)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
     )
+    return ranged.mapInPandas(_cut_pieces(chunk), PIECE_SCHEMA)
+
+
+def training_corpus(tokens: DataFrame, chunk: int) -> DataFrame:
+    """Training sentences as pieces of at most ``chunk`` tokens, in sentence order.
+
+    Word2Vec cuts longer sentences into pieces of the same bound, so training sees the
+    same kind of windows; the fixed order makes a seeded fit repeat.
+    """
+    return sentence_pieces(tokens, chunk).orderBy(*SENTENCE_KEYS, "part", "seq").select(*SENTENCE_KEYS, "tokens")
 
 
 def vocabulary(tokens: DataFrame, min_count: int) -> DataFrame:
