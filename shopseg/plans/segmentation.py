@@ -10,6 +10,7 @@ its folder (never appended to).
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -260,10 +261,12 @@ class Segmentation:
 
     @cached_property
     def customer_value(self) -> DataFrame:
-        return self._stage(
-            self._vp("customer_value"),
-            lambda: val.customer_value(self.member_tickets, self.discount_value, self.finest_value, self.pleasure_value),
-        )
+        def build() -> DataFrame:
+            self.prefetch("lines", "catalog", "families")
+            self.prefetch("merged_catalog", "premium_amplitude", "family_pleasure_scores", "pools", "item_city_stats")
+            return val.customer_value(self.member_tickets, self.discount_value, self.finest_value, self.pleasure_value)
+
+        return self._stage(self._vp("customer_value"), build)
 
     # --- labels and dashboard ------------------------------------------------------------
 
@@ -301,12 +304,25 @@ class Segmentation:
             return read_dashboard(self.spark, path)
         return publish_dashboard(rows, path, keep_other_periods=finished)
 
+    def prefetch(self, *names: str) -> None:
+        """Builds independent stages at the same time, one Spark job per thread, so small
+        stages overlap instead of queueing behind each other."""
+        pending = [n for n in names if n not in self.__dict__]
+        if len(pending) < 2:
+            for n in pending:
+                getattr(self, n)
+            return
+        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+            for future in [pool.submit(getattr, self, n) for n in pending]:
+                future.result()
+
     def run(self) -> DataFrame:
         """Builds every stage in order (writing them when a stage folder is set) and
         returns the dashboard rows."""
         self.check_anchors()
-        for name in ("departments", "families", "lines", "catalog", "merged_catalog", "premium_amplitude",
-                     "family_pleasure_scores", "customer_value", "customer_labels"):
+        self.prefetch("departments", "families", "lines")
+        for name in ("catalog", "merged_catalog", "premium_amplitude", "family_pleasure_scores", "customer_value",
+                     "customer_labels"):
             getattr(self, name)
         return self.dashboard
 
