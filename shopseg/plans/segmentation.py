@@ -29,7 +29,7 @@ from shopseg.operators import embeddings as emb
 from shopseg.operators import lines as ln
 from shopseg.operators import segments as seg
 from shopseg.operators import value as val
-from shopseg.sources.storage import is_complete, write_parquet, write_stage
+from shopseg.sources.storage import is_complete, write_stage
 from shopseg.sources.tables import InputTables
 from shopseg.sources.vectors import check_vectors
 

@@ -1,4 +1,4 @@
-"""Runs DuckDB reference SQL over the same Parquet tables the Spark jobs read."""
+"""Runs DuckDB oracle SQL over the same Parquet tables the Spark jobs read."""
 
 from __future__ import annotations
 
@@ -22,5 +22,5 @@ def duckdb_rows(folder: str, sql: str, columns: list[str]) -> list[tuple]:
     got = rel.columns
     missing = [c for c in columns if c not in got]
     if missing:
-        raise AssertionError(f"reference SQL lacks columns {missing}")
+        raise AssertionError(f"oracle SQL lacks columns {missing}")
     return con.execute(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall()
