@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopseg.config import DEFAULT_CONFIG, MODEL_BRAND_FAMILY, MODEL_FAMILY, SegmentConfig
+from shopseg.config import DEFAULT_CONFIG, MODEL_BRAND_FAMILY, MODEL_FAMILY, SegmentConfig, SegmentRules
 from shopseg.functions.text import brand_family_token
 from shopseg.operators import approx as apx
 from shopseg.operators import catalog as cat
@@ -31,7 +31,7 @@ from shopseg.sources.tables import InputTables
 from shopseg.sources.vectors import check_vectors
 
 NO_NOISE = DEFAULT_CONFIG
-WITH_NOISE = DEFAULT_CONFIG.with_(rules=DEFAULT_CONFIG.rules.__class__(noise=True))
+WITH_NOISE = DEFAULT_CONFIG.with_(rules=SegmentRules(noise=True))
 POOL_TEN = DEFAULT_CONFIG.with_(pool_size=10)
 
 
@@ -443,6 +443,24 @@ def store_label_mix(spark: SparkSession, folder: str) -> DataFrame:
     return shares.join(formats, "store_code", "left").select("store_code", "store_format", "label", "pairs", "share")
 
 
+def label_changes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Per city: member-store rows labelled in both runs and how many changed label."""
+    a = first.select("member_card", "city_code", "store_code", F.col("label").alias("_a"))
+    b = second.select("member_card", "city_code", "store_code", F.col("label").alias("_b"))
+    both = a.join(b, ["member_card", "city_code", "store_code"])
+    return both.groupBy("city_code").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum((~F.col("_a").eqNullSafe(F.col("_b"))).cast("long")).alias("changed"),
+    ).withColumn("share_changed", F.col("changed") / F.col("pairs"))
+
+
+def label_noise_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many member-store labels the score noise decides: labels with noise under two
+    seeds compared city by city, to judge whether the noise should stay on."""
+    other_seed = DEFAULT_CONFIG.with_(rules=SegmentRules(noise=True, seed=WITH_NOISE.rules.seed + 1))
+    return label_changes(_plan(spark, folder, WITH_NOISE).customer_labels, _plan(spark, folder, other_seed).customer_labels)
+
+
 def label_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Label moves between the first and second half of 2025 for pairs in both halves."""
     first = _plan(spark, folder, DEFAULT_CONFIG.with_(window_end=date(2025, 7, 1))).customer_labels

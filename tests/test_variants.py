@@ -196,3 +196,14 @@ def test_command_line_runs_a_job(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "families")
     assert main(["run", "family_dictionary", "--input", sf0001, "--output", out]) == 0
     assert spark.read.parquet(out).count() == jobs.family_dictionary(spark, sf0001).count()
+
+
+def test_label_changes_between_runs(spark, sf001):
+    first = jobs.customer_labels(spark, sf001)
+    same = jobs.label_changes(first, first).collect()
+    assert same and all(r["changed"] == 0 for r in same)
+    clean = jobs.customer_labels_no_noise(spark, sf001)
+    rows = jobs.label_changes(first, clean).collect()
+    assert sum(r["pairs"] for r in rows) == clean.count()
+    noisy = jobs.label_noise_sensitivity(spark, sf001).collect()
+    assert all(0 <= r["changed"] <= r["pairs"] for r in noisy)
