@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have and still be shipped to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest number of rows a dimension may have and still be shipped to every task. Item
+# rows carry descriptions of up to a few hundred characters, so this bounds a broadcast
+# to roughly 100 MB; the item master is expected to stay well below it.
+BROADCAST_ROW_LIMIT = 200_000
 
 
 _checked: dict[tuple[int, int], bool] = {}
