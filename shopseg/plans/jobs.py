@@ -8,6 +8,7 @@ so that reruns replace their own output.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -463,8 +464,10 @@ def label_noise_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Label moves between the first and second half of 2025 for pairs in both halves."""
-    first = _plan(spark, folder, DEFAULT_CONFIG.with_(window_end=date(2025, 7, 1))).customer_labels
-    second = _plan(spark, folder, DEFAULT_CONFIG.with_(window_start=date(2025, 7, 1))).customer_labels
+    halves = (DEFAULT_CONFIG.with_(window_end=date(2025, 7, 1)), DEFAULT_CONFIG.with_(window_start=date(2025, 7, 1)))
+    # The two halves share nothing, so their stages are built at the same time.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        first, second = pool.map(lambda c: _plan(spark, folder, c).customer_labels, halves)
     a = first.select("member_card", "store_code", F.coalesce("label", F.lit("none")).alias("label_first"))
     b = second.select("member_card", "store_code", F.coalesce("label", F.lit("none")).alias("label_second"))
     return a.join(b, ["member_card", "store_code"]).groupBy("label_first", "label_second").agg(
