@@ -319,8 +319,9 @@ class Segmentation:
     def run(self) -> DataFrame:
         """Builds every stage in order (writing them when a stage folder is set) and
         returns the dashboard rows."""
-        self.check_anchors()
         self.prefetch("departments", "families", "lines")
+        self.prefetch("brand_family_vectors", "family_vectors")
+        self.check_anchors()
         for name in ("catalog", "merged_catalog", "premium_amplitude", "family_pleasure_scores", "customer_value",
                      "customer_labels"):
             getattr(self, name)
