@@ -123,6 +123,8 @@ def test_plans_stay_in_the_jvm(spark, sf001, name):
     text = df._jdf.queryExecution().executedPlan().toString()
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in text
+    # No step gathers the facts into a single partition, and nothing pairs rows blindly.
+    assert "SinglePartition" not in text and "CartesianProduct" not in text
     if name == "eligible_receipt_lines":
         assert "PushedFilters: [IsNotNull(sales_qty)" in df._jdf.queryExecution().executedPlan().toString() or "GreaterThan(sales_qty,0.0)" in text
 
