@@ -90,12 +90,22 @@ def eligible_lines(receipt_lines: DataFrame, start: date, end: date, year: str |
     return receipt_lines.filter(eligible_filter(start, end, year))
 
 
+def clock_time(ts: Column) -> Column:
+    """HH:mm:ss (24-hour) of a timestamp, from its fields rather than a date formatter,
+    which is several times cheaper per row."""
+
+    def two(part: Column) -> Column:
+        return F.lpad(part.cast("string"), 2, "0")
+
+    return F.when(ts.isNotNull(), F.concat_ws(":", two(F.hour(ts)), two(F.minute(ts)), two(F.second(ts))))
+
+
 def derive_line_fields(lines: DataFrame) -> DataFrame:
     """Adds day of week (Sunday = 1), time of day as HH:mm:ss and unit price."""
     return lines.withColumns(
         {
             "day_of_week": F.dayofweek(F.to_date("trxn_time")),
-            "time_of_day": F.date_format("trxn_time", "HH:mm:ss"),
+            "time_of_day": clock_time(F.col("trxn_time")),
             "price": F.try_divide(F.col("sales_amt"), F.col("sales_qty")),
         }
     )

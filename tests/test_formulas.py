@@ -283,3 +283,16 @@ def test_reporting_periods(spark):
         "L1Y": (date(2018, 1, 1), date(2019, 1, 1)),
         "PROMO": (date(2019, 1, 5), date(2019, 1, 9)),
     }
+
+
+def test_clock_time(spark):
+    from datetime import datetime
+
+    from shopseg.operators.lines import clock_time
+
+    df = spark.createDataFrame(
+        [(datetime(2025, 1, 5, 0, 0, 0),), (datetime(2025, 1, 5, 9, 7, 3),), (datetime(2025, 1, 5, 23, 59, 59),), (None,)],
+        "ts timestamp_ntz",
+    )
+    got = [r[0] for r in df.select(clock_time(F.col("ts"))).collect()]
+    assert got == ["00:00:00", "09:07:03", "23:59:59", None]
