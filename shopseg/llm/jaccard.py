@@ -25,6 +25,10 @@ from shopseg.llm.common import scratch_table
 from shopseg.llm.components import connected_components
 
 PARTS = 8
+#: Linear comparisons within shared fragments before the remaining pairs are tried.
+STAR_TURNS = 4
+#: Size classes grow by a quarter each; 128 of them reach beyond any text.
+CLASSES = 128
 BLOCK_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -114,42 +118,58 @@ def _level(size: int) -> tuple[int, int]:
         number, low = number + 1, high
 
 
+def _class_plan(high: int, percent: int) -> tuple[int, int, int]:
+    """(fragments, empty fragments allowed for, further agreements) for a size class.
+
+    Similar sets of at most ``high`` shingles differ in ``differ`` of them at most, so they
+    agree in all fragments but that many.
+    """
+    differ = 2 * high * (100 - percent) // (100 + percent)
+    if not differ:
+        return 1, 0, 0
+    count = differ + 1
+    empty = int(np.ceil(2.5 * count * np.exp(-high * 0.8 / count)))
+    return count + empty + count // 4, empty, count // 4
+
+
 @lru_cache(maxsize=4096)
 def _fragments(size: int, percent: int) -> tuple[tuple[int, int, int], ...]:
-    """(class, fragments, spare fragments) for each size class in which a set of this size
-    can meet a similar one."""
-    found, reach = [], size * 100 // percent
-    at = size
+    """(class, fragments, empty ones allowed for) for each size class in which a set of this
+    size can meet a similar one."""
+    found, at = [], size
     while True:
         number, high = _level(at)
-        differ = 2 * high * (100 - percent) // (100 + percent)
-        count = differ + 1
-        # Both sets of a pair need the same fragments, so the class alone decides.
-        spare = int(np.ceil(2.5 * count * np.exp(-high * 0.8 / count))) if differ else 0
-        found.append((number, count + spare, spare))
-        if high >= reach:
+        found.append((number, *_class_plan(high, percent)[:2]))
+        if high >= size * 100 // percent:
             return tuple(found)
         at = high + 1
 
 
-def signatures(items: np.ndarray, percent: int) -> np.ndarray:
-    """One number for the content of each fragment, in every size class that matters.
+def _further_agreements(percent: int) -> list[int]:
+    """By size class: in how many fragments more than one similar sets agree."""
+    found, low = [], 1
+    for _ in range(CLASSES):
+        high = _level(low)[1]
+        found.append(_class_plan(high, percent)[2])
+        low = high + 1
+    return found
 
-    Sets within the limit agree in more fragments than the spare ones. Empty fragments are
-    left out unless a set has more of them than there are spare ones.
-    """
+
+def signatures(items: np.ndarray, percent: int) -> np.ndarray:
+    """One number for the content of each fragment, in every size class that matters; its
+    lowest bits are the class. Empty fragments are left out unless a set has more of them
+    than are allowed for."""
     out = []
-    for number, count, spare in _fragments(len(items), percent) if len(items) else ():
+    for number, count, allowed in _fragments(len(items), percent) if len(items) else ():
         place = ((_mix(items, 3) >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         order = np.argsort(place, kind="stable")
         place = place[order]
         first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         content = np.add.reduceat(_mix(items, 4)[order], first)
-        where = place[first] + np.uint64(number << 32)
-        out.append(_mix(content ^ _mix(where, 5), 6))
-        if count - len(first) > spare:
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), place[first]) + np.uint64(number << 32)
-            out.append(_mix(empty, 7))
+        marks = _mix(content ^ _mix(place[first], 5), 6)
+        if count - len(first) > allowed:
+            marks = np.concatenate((marks, _mix(np.setdiff1d(np.arange(count, dtype=np.uint64), place[first]), 7)))
+        out.append((marks & ~np.uint64(CLASSES - 1)) | np.uint64(number))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -220,6 +240,22 @@ def _linked(pairs: DataFrame, parts: DataFrame, similar: Similarity) -> DataFram
     return total.where(100 * F.col("common") >= similar.percent * (F.col("a_size") + F.col("b_size") - F.col("common"))).select("a", "b")
 
 
+def _selective(shared: DataFrame, similar: Similarity) -> DataFrame:
+    """Leaves out the most widely shared fragments that each set can spare.
+
+    Similar sets agree in at least g + 1 fragments of a size class. Without the g most
+    common of its shared fragments, each of the two still has the rarest one they agree in.
+    Sets that share a common passage only have no fragments left.
+    """
+    spare = F.get(F.lit(_further_agreements(similar.percent)), F.col("mark").bitwiseAND(F.lit(CLASSES - 1)).cast("int"))
+    own = Window.partitionBy("set_id", F.col("mark").bitwiseAND(F.lit(CLASSES - 1)))
+    ranked = shared.withColumns({
+        "rank": F.row_number().over(own.orderBy("sets", "mark")),
+        "all": F.count(F.lit(1)).over(own),
+    })
+    return ranked.where(F.col("rank") <= F.col("all") - spare).select("mark", "set_id", "size")
+
+
 def similar_groups(documents: DataFrame, similar: Similarity = Similarity()) -> DataFrame:
     """(``doc_id``, ``n_shingles``, ``component_id``) for every row of ``documents``.
 
@@ -232,32 +268,36 @@ def similar_groups(documents: DataFrame, similar: Similarity = Similarity()) ->
         F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("size"), F.first("signatures").alias("signatures")
     )
     marks = classes.select(F.explode("signatures").alias("mark"), "set_id", "size")
-    fragment = Window.partitionBy("mark").orderBy("size", "set_id")
-    shared = marks.select(
-        "mark", "set_id", "size",
-        F.first("set_id").over(fragment).alias("hub"), F.first("size").over(fragment).alias("hub_size"),
-        F.lead("set_id").over(fragment).alias("after"),
-    ).where("hub <> set_id OR after IS NOT NULL")
-    shared = scratch_table(shared.drop("after"), "shared-fragments")
+    same = Window.partitionBy("mark")
+    shared = scratch_table(marks.withColumn("sets", F.count(F.lit(1)).over(same)).where("sets > 1"), "shared-fragments")
+    shared = scratch_table(_selective(shared, similar), "selective-fragments")
     members = shared.select("set_id").distinct()
     texts = documents.select("doc_id", "text").join(
         described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(members, "set_id"), "doc_id"
     )
     parts = scratch_table(_set_parts(texts, similar).dropDuplicates(["set_id", "part"]), "set-parts")
     close = f"100 * least(a_size, b_size) >= {similar.percent} * greatest(a_size, b_size)"
-    first = shared.where("hub <> set_id").select(
-        F.col("hub").alias("a"), F.col("set_id").alias("b"), F.col("hub_size").alias("a_size"), F.col("size").alias("b_size")
-    ).where(close).distinct()
-    links = scratch_table(_linked(first, parts, similar), "links-found")
-    groups = scratch_table(connected_components(links), "groups")
-    open_marks = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    several = open_marks.groupBy("mark").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("mark")
-    rest = scratch_table(open_marks.join(several, "mark").select("mark", "set_id", "size", "component"), "open-fragments")
-    a = rest.select("mark", F.col("set_id").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"))
-    b = rest.select("mark", F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"))
-    across = a.join(b, "mark").where("a_component < b_component").where(close).drop("mark", "a_component", "b_component").distinct()
-    more = scratch_table(_linked(across, parts, similar), "links-found")
-    groups = scratch_table(connected_components(links.union(more)), "groups")
+    open_marks = shared.withColumn("component", F.col("set_id"))
+    links = groups = None
+    for turn in range(STAR_TURNS + 1):
+        if turn < STAR_TURNS:  # one set of each fragment, another one each time, meets the others
+            hub = Window.partitionBy("mark").orderBy(F.xxhash64("set_id", F.lit(turn)))
+            met = open_marks.select("mark", "set_id", "size", "component", *[F.first(c).over(hub).alias(f"h_{c}") for c in ("set_id", "size", "component")])
+            pairs = met.where("component <> h_component").select(
+                F.least("set_id", "h_set_id").alias("a"), F.greatest("set_id", "h_set_id").alias("b"),
+                F.expr("if(set_id < h_set_id, size, h_size)").alias("a_size"), F.expr("if(set_id < h_set_id, h_size, size)").alias("b_size"),
+            )
+        else:  # all pairs of sets that are still in different components
+            a = open_marks.select("mark", F.col("set_id").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"))
+            b = open_marks.select("mark", F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"))
+            pairs = a.join(b, "mark").where("a_component < b_component").drop("mark", "a_component", "b_component")
+        found = scratch_table(_linked(pairs.where(close).distinct(), parts, similar), "links-found")
+        links = found if links is None else links.union(found)
+        groups = scratch_table(connected_components(links), "groups")
+        named = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        several = named.groupBy("mark").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("mark")
+        if turn < STAR_TURNS:
+            open_marks = scratch_table(named.join(several, "mark"), "open-fragments")
     return _name_components(described, groups)
 
 
