@@ -3,12 +3,19 @@ holds the tables ``documents``, ``pages``, ``benchmark`` and ``labels`` as Parqu
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shopseg.llm.bpe import encode_documents
 from shopseg.llm.decontamination import contamination_report
 from shopseg.llm.jaccard import Similarity, similar_groups
+from shopseg.llm.licenses import scan_licenses
 from shopseg.llm.quality_rules import judge_documents
+from shopseg.llm.quality_votes import quality_with_holdout
+from shopseg.llm.secret_scan import scan_secrets
 from shopseg.llm.sharding import shard_documents
+from shopseg.llm.surrogates import replace_personal_data
 from shopseg.llm.warc import archive_round_trip
 
 
@@ -16,6 +23,33 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def personal_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced, keyed by ``SURROGATE_SECRET``."""
+    secret = os.environ.get("SURROGATE_SECRET", "surrogates")
+    return replace_personal_data(_table(spark, folder, "documents").select("doc_id", "text"), secret)
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every long token of the documents with the forest's verdict on it."""
+    return scan_secrets(_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests under the vocabulary in the folder ``TOKENIZER_DIR``."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return encode_documents(_table(spark, folder, "documents"), vocabulary)
+
+
+def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document from the votes of labelled ones."""
+    return quality_with_holdout(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements of every document."""
+    return scan_licenses(_table(spark, folder, "documents"))
+
+
 def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archives every page as WARC and lists the records read back."""
     return archive_round_trip(_table(spark, folder, "pages"))
