@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 LEXICON_WORDS = 32_768
-MEMORY_WORDS = 150_000  # distinct words a task remembers at a time
+MEMORY_WORDS = 400_000  # distinct words a task remembers at a time
 FLUSH_ROWS = 500
 #: Python counts these four controls as white space, the vocabulary's pattern does not.
 SPLIT_WHITE = re.compile(r"[^\S\x1c-\x1f]+")
@@ -135,7 +135,7 @@ class Lexicon:
         for byte in word.encode():
             key = state << 8 | byte
             if key not in steps:
-                if len(steps) > 4 * MEMORY_WORDS:
+                if len(steps) > MEMORY_WORDS:
                     steps.clear()
                 steps[key] = self._step(key)
             step = steps[key]
@@ -162,7 +162,7 @@ def frequent_words(documents: DataFrame, vocabulary_text: str, limit: int = LEXI
         for batch in batches:
             for text in batch.column("text"):
                 seen.update(w for w in vocabulary.words(text.as_py() or "") if len(w) < 64)
-                if len(seen) > MEMORY_WORDS * 2:
+                if len(seen) > MEMORY_WORDS:
                     yield flush()
         yield flush()
 

@@ -90,8 +90,8 @@ def _covered(spans: Column) -> Column:
 def find_contamination(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
     """All columns of ``documents`` and, for each row, how much of it is benchmark text.
 
-    Adds ``n_words``, ``n_hit`` (words inside any window found), ``items`` (ids of the items
-    found, distinct) and ``contaminated``. NULL and empty texts have no words. Rows that
+    Adds the struct ``benchmark_overlap`` with ``n_words``, ``n_hit`` (words inside any window
+    found) and ``items`` (ids of the items found, distinct); a column of that name is replaced. NULL and empty texts have no words. Rows that
     repeat a ``doc_id`` are each compared with their own text. An empty benchmark marks
     nothing.
     """
@@ -116,21 +116,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, width: int =
             F.coalesce(F.array_distinct(F.transform(held, lambda p: p["item_id"])), F.array().cast("array<bigint>")).alias("items"),
         )
 
-    checked = rows.withColumn("_found", let(tokens(F.col("text")), check))
-    return checked.select(
-        *[documents[c] for c in documents.columns],
-        F.col("_found.n_words").cast("long").alias("n_words"),
-        F.col("_found.n_hit").cast("long").alias("n_hit"),
-        F.col("_found.items").alias("items"),
-        (F.col("_found.n_hit") > 0).alias("contaminated"),
-    )
+    checked = rows.withColumn("benchmark_overlap", let(tokens(F.col("text")), check))
+    return checked.select(*[c for c in documents.columns if c != "benchmark_overlap"], "benchmark_overlap")
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document: counts, and a digest of the ids of the benchmark items found."""
     found = find_contamination(documents.select("doc_id", "text"), benchmark)
+    found = found.select("doc_id", "benchmark_overlap.*")
     ids = F.array_join(F.sort_array(F.transform("items", lambda i: i.cast("string"))), ",")
     return found.select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(ids, 256).alias("items_sha256"), "contaminated",
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.col("n_hit").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )

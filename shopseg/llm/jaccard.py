@@ -187,6 +187,14 @@ def _text_blocks(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, list
         yield first, rows
 
 
+def set_number(items: np.ndarray) -> int | None:
+    """A number that equal sets share; None for an empty set."""
+    if not len(items):
+        return None
+    total = _mix(items, 8).sum(dtype=np.uint64) + np.uint64(len(items))
+    return int(_mix(np.array([total])).view(np.int64)[0])
+
+
 def describe_sets(documents: DataFrame, similar: Similarity) -> DataFrame:
     """Per document: size of its shingle set, ``set_id`` (equal for equal sets, NULL for
     empty ones) and the signatures of its fragments."""
@@ -196,7 +204,7 @@ def describe_sets(documents: DataFrame, similar: Similarity) -> DataFrame:
             for first, texts in _text_blocks(batch, "text"):
                 sets = shingle_sets(texts, similar.words)
                 signed = [signatures(s, similar.percent).view(np.int64) for s in sets]
-                ids = [int(_mix(np.array([_mix(s, 8).sum(dtype=np.uint64) + np.uint64(len(s))])).view(np.int64)[0]) if len(s) else None for s in sets]
+                ids = [set_number(x) for x in sets]
                 offsets = np.cumsum([0] + [len(s) for s in signed]).astype(np.int32)
                 yield pa.record_batch(
                     [
@@ -220,14 +228,14 @@ def _set_parts(documents: DataFrame, similar: Similarity) -> DataFrame:
         for batch in batches:
             for first, texts in _text_blocks(batch, "text"):
                 sets = shingle_sets(texts, similar.words)
-                ids = np.repeat(np.array(batch.column("set_id").slice(first, len(texts))), PARTS)
+                ids = [i for x in sets for i in [set_number(x)] * PARTS]
                 cuts = np.concatenate([np.diff(np.concatenate(([0], np.searchsorted(s, edges), [len(s)]))) for s in sets])
                 offsets = np.concatenate(([0], np.cumsum(cuts))).astype(np.int32)
                 items = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64)))
                 parts = np.tile(np.arange(PARTS, dtype=np.int32), len(sets))
-                yield pa.record_batch([pa.array(ids), pa.array(parts), items], names=["set_id", "part", "items"])
+                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(parts), items], names=["set_id", "part", "items"])
 
-    return documents.select("set_id", "text").mapInArrow(cut, "set_id long, part int, items array<long>")
+    return documents.select("text").mapInArrow(cut, "set_id long, part int, items array<long>")
 
 
 def _linked(pairs: DataFrame, parts: DataFrame, similar: Similarity) -> DataFrame:
@@ -271,10 +279,8 @@ def similar_groups(documents: DataFrame, similar: Similarity = Similarity()) ->
     same = Window.partitionBy("mark")
     shared = scratch_table(marks.withColumn("sets", F.count(F.lit(1)).over(same)).where("sets > 1"), "shared-fragments")
     shared = scratch_table(_selective(shared, similar), "selective-fragments")
-    members = shared.select("set_id").distinct()
-    texts = documents.select("doc_id", "text").join(
-        described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(members, "set_id"), "doc_id"
-    )
+    members = classes.join(shared.select("set_id").distinct(), "set_id").select(F.col("least_id").alias("_member")).distinct()
+    texts = documents.select("doc_id", "text").join(members, F.col("doc_id").eqNullSafe(F.col("_member")), "left_semi")
     parts = scratch_table(_set_parts(texts, similar).dropDuplicates(["set_id", "part"]), "set-parts")
     close = f"100 * least(a_size, b_size) >= {similar.percent} * greatest(a_size, b_size)"
     open_marks = shared.withColumn("component", F.col("set_id"))

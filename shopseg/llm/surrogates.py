@@ -135,11 +135,13 @@ def _in_layout(value: Column, digits: Column) -> Column:
 
 
 def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
-    """``documents`` with personal data replaced in ``text``, and ``n_replaced`` added.
+    """``documents`` with personal data replaced in ``text``, and ``n_replaced`` added (a column of
+    that name is replaced).
 
     Texts without personal data, NULL and empty ones included, come back unchanged. The
     same ``secret`` gives the same replacements in every run over the same documents.
     """
+    documents = documents.drop("n_replaced")
     pattern = F.lit(ENTITY)
     has = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
     touched = documents.where(has).withColumn("_key", F.sha2("text", 256))
