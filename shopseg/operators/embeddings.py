@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopseg.config import AXIS_MODELS, EmbeddingParams
 from shopseg.functions.text import brand_family_token, family_token, non_empty, strip_edges
 from shopseg.functions.vectors import dot, minus, unit
-from shopseg.operators.joins import bounded_broadcast, fixed_broadcast
+from shopseg.operators.joins import fixed_broadcast
 
 
 class MissingAnchorError(ValueError):
@@ -80,7 +80,7 @@ def training_lines(lines: DataFrame, stores: DataFrame, catalog: DataFrame) -> D
     tokens = catalog.select(
         "item_id", F.col("brand_family_").alias("brand_family"), F.col("family_chn_name").alias("_family_chn_name")
     )
-    return picked.join(bounded_broadcast(tokens), "item_id", "left").select(
+    return picked.join(tokens, "item_id", "left").select(
         "ticket_id",
         "trxn_time",
         "item_id",
@@ -270,8 +270,8 @@ def semantic_axis(vectors: DataFrame, anchors: DataFrame, axis: str) -> DataFram
     low = units.select(F.col("token").alias("low"), F.col("_u").alias("_ul"))
     high = units.select(F.col("token").alias("high"), F.col("_u").alias("_uh"))
     diffs = (
-        pairs.join(bounded_broadcast(low), "low")
-        .join(bounded_broadcast(high), "high")
+        pairs.join(low, "low")
+        .join(high, "high")
         .select(unit(minus(F.col("_uh"), F.col("_ul"))).alias("_d"))
     )
     per_position = diffs.select(F.posexplode("_d").alias("position", "value")).groupBy("position").agg(
@@ -335,7 +335,7 @@ def family_pleasure_scores(families: DataFrame, scores: DataFrame) -> DataFrame:
     """Scores for every family dictionary row, matched by trimmed Chinese name; 0 when unknown."""
     s = scores.select(F.col("family").alias("_family"), F.col("score").alias("_score"), F.col("n_score").alias("_n"))
     joined = families.join(
-        bounded_broadcast(s), strip_edges(F.col("family_chn_name")) == F.col("_family"), "left"
+        s, strip_edges(F.col("family_chn_name")) == F.col("_family"), "left"
     )
     return joined.select(
         "family_code",

@@ -1,32 +1,11 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Join helpers. Tables that grow are left to Spark, which broadcasts them below its own size
+threshold (``spark.sql.autoBroadcastJoinThreshold``) and shuffles them above it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have and still be shipped to every task. Item
-# rows carry descriptions of up to a few hundred characters, so this bounds a broadcast
-# to roughly 100 MB; the item master is expected to stay well below it.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-_checked: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, once per distinct plan. Beyond the
-    bound the frame is returned unmarked and Spark plans a shuffle join, which
-    adaptive execution may still turn into a broadcast when the runtime size allows.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _checked[key] else df
-
-
 def fixed_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast for tables whose size is fixed by the data model (stores, periods,
     departments, families, anchors, city pools), not by the volume of sales."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shopseg.config import BACK_OFFICE_POS_GROUP, SERVICES_DEPT
 from shopseg.schemas import ELIGIBLE_LINE_COLUMNS
-from shopseg.operators.joins import bounded_broadcast
 
 
 def current_departments(dept_history: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def derive_line_fields(lines: DataFrame) -> DataFrame:
 def enrich_with_items(lines: DataFrame, item_master: DataFrame) -> DataFrame:
     """Attaches local brand, English brand and description; NULL for unknown items."""
     items = item_master.select("item_id", "item_brand", "item_brand_en", "item_desc")
-    return lines.join(bounded_broadcast(items), "item_id", "left")
+    return lines.join(items, "item_id", "left")
 
 
 def eligible_receipt_lines(
@@ -139,7 +138,7 @@ def family_from_item(lines: DataFrame, item_master: DataFrame) -> DataFrame:
     )
     return (
         lines.select("ticket_id", "sub_id", "item_id", "family_code")
-        .join(bounded_broadcast(items), "item_id", "left")
+        .join(items, "item_id", "left")
         .select(
             "ticket_id",
             "sub_id",
@@ -168,7 +167,7 @@ def reason_summary(classified: DataFrame) -> DataFrame:
 
 def items_missing_from_master(receipt_lines: DataFrame, item_master: DataFrame) -> DataFrame:
     """Sold items unknown to the item master, with the lines and sales they carry."""
-    unknown = receipt_lines.join(bounded_broadcast(item_master.select("item_id")), "item_id", "left_anti")
+    unknown = receipt_lines.join(item_master.select("item_id"), "item_id", "left_anti")
     return unknown.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("ticket_id").alias("tickets"),

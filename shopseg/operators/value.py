@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopseg.functions.text import brand_family_token
-from shopseg.operators.joins import bounded_broadcast, fixed_broadcast
+from shopseg.operators.joins import fixed_broadcast
 
 MEMBER_STORE = ("member_card", "store_code")
 
@@ -129,7 +129,7 @@ def brand_family_weights(lines: DataFrame, pools: DataFrame, merged_catalog: Dat
     return (
         with_pool(lines, pools)
         .select("pool_id", "item_id", "ticket_id")
-        .join(bounded_broadcast(keys), "item_id", "left")
+        .join(keys, "item_id", "left")
         .groupBy("pool_id", "brand_family")
         .agg(F.countDistinct("ticket_id").alias("tickets"))
         .withColumn("weight", F.lit(1.0) / F.log10(F.col("tickets") + F.lit(1)))
@@ -143,7 +143,7 @@ def item_finest(catalog: DataFrame, amplitudes: DataFrame) -> DataFrame:
     )
     return (
         catalog.select("item_id", "brand_family_")
-        .join(bounded_broadcast(amp), brand_family_token(F.col("brand_family_")) == F.col("_token"), "left")
+        .join(amp, brand_family_token(F.col("brand_family_")) == F.col("_token"), "left")
         .select("item_id", "brand_family_", F.coalesce("_amp", F.lit(0.0)).alias("amplitude"))
     )
 
@@ -155,7 +155,7 @@ def finest_value(lines: DataFrame, pools: DataFrame, catalog: DataFrame, amplitu
     per_line = (
         with_pool(lines, pools)
         .select("pool_id", "store_code", "ticket_id", "item_id", "member_card")
-        .join(bounded_broadcast(items), "item_id")
+        .join(items, "item_id")
         .join(w, ["pool_id", "brand_family_"], "left")
         .select(
             "pool_id",

@@ -27,7 +27,7 @@ from shopseg.operators.joins import fixed_broadcast
 from shopseg.plans.segmentation import Segmentation, publish_dashboard
 from shopseg.schemas import CUSTOMER_LABELS
 from shopseg.sources.files import read_csv, write_csv
-from shopseg.sources.storage import is_complete, run_dir, write_parquet, write_stage
+from shopseg.sources.storage import input_state, is_complete, run_dir, write_parquet, write_stage
 from shopseg.sources.tables import InputTables
 from shopseg.sources.vectors import check_vectors
 
@@ -50,7 +50,7 @@ def _plan(spark: SparkSession, folder: str, config: SegmentConfig = DEFAULT_CONF
     as they are first used, so that later stages start from files instead of re-running
     the whole lineage. Jobs of one process over the same input and configuration share
     these stage tables."""
-    stage_dir = run_dir(spark, "stages", folder, config.lines_key(), _PROCESS_TOKEN)
+    stage_dir = run_dir(spark, "stages", folder, input_state(spark, folder), config.lines_key(), _PROCESS_TOKEN)
     return Segmentation(_tables(spark, folder), config, vectors, stage_dir=stage_dir, share=True)
 
 
@@ -562,7 +562,7 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     p = _plan(spark, folder)
     rows = dash.dashboard(p.t.card_activity, p.customer_labels, p.t.store_master, p.periods)
     table = _dashboard_table(spark, folder)
-    return publish_dashboard(rows, table, keep_other_periods=is_complete(spark, table))
+    return publish_dashboard(rows, table, p.periods if is_complete(spark, table) else None)
 
 
 def dashboard_period_upsert(spark: SparkSession, folder: str, period_type: str | None = None,
@@ -581,7 +581,7 @@ def dashboard_period_upsert(spark: SparkSession, folder: str, period_type: str |
         else _promo_period(p)
     )
     rows = dash.dashboard(p.t.card_activity, p.customer_labels, p.t.store_master, period)
-    return publish_dashboard(rows, table, keep_other_periods=True)
+    return publish_dashboard(rows, table, period)
 
 
 def segment_customers_saved_vectors(spark: SparkSession, folder: str) -> DataFrame:

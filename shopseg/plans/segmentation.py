@@ -302,7 +302,7 @@ class Segmentation:
         if self.resume and finished:
             self.reused.append("dashboard")
             return read_dashboard(self.spark, path)
-        return publish_dashboard(rows, path, keep_other_periods=finished)
+        return publish_dashboard(rows, path)
 
     def prefetch(self, *names: str) -> None:
         """Builds independent stages at the same time, one Spark job per thread, so small
@@ -334,15 +334,16 @@ def read_dashboard(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*DASHBOARD_COLUMNS)
 
 
-def publish_dashboard(rows: DataFrame, path: str, keep_other_periods: bool = True) -> DataFrame:
-    """Writes dashboard rows partitioned by period type.
+def publish_dashboard(rows: DataFrame, path: str, refreshed: DataFrame | None = None) -> DataFrame:
+    """Writes dashboard rows partitioned by period type and returns the table.
 
-    With ``keep_other_periods`` (the table holds a finished earlier write) dynamic
-    partition overwrite swaps only the ``period_type`` partitions present in ``rows``,
-    so a refresh keeps other periods and a rerun never duplicates rows. Otherwise the
-    folder holds no trustworthy rows (it is absent or a write stopped part-way) and is
-    replaced whole.
+    ``refreshed`` lists the periods that ``rows`` replace; all other periods of the table
+    stay. A refreshed period without activity is left without rows. Without ``refreshed``
+    the table is replaced whole.
     """
-    mode = "dynamic" if keep_other_periods else "static"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("period_type").parquet(path)
+    if refreshed is not None:
+        kept = read_dashboard(rows.sparkSession, path).join(refreshed.select("period_type").distinct(), "period_type", "left_anti")
+        # The table is read and replaced, so its new contents are written elsewhere first.
+        rows = write_stage(rows.unionByName(kept.select(*rows.columns)), f"{path}_next")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period_type").parquet(path)
     return read_dashboard(rows.sparkSession, path)

@@ -15,7 +15,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     ``mode="overwrite"`` only for a folder this job owns.
 
     NULL is written as an empty field and read back as NULL; doubles are written with
-    full precision, so numbers survive a round trip unchanged.
+    full precision, so numbers survive a round trip unchanged. So do blanks at the ends,
+    quotes and line breaks of a text; an empty text is read back as NULL.
     """
     (
         df.write.mode(mode)
@@ -23,6 +24,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -35,6 +38,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("escape", '"')
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )
