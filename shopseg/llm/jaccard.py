@@ -49,7 +49,7 @@ class Similarity:
 
 def _mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """Spreads 64-bit numbers evenly."""
-    x = x + _STEP * np.uint64(seed + 1)
+    x = x + np.uint64((seed + 1) * int(_STEP) % (1 << 64))
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
