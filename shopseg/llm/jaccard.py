@@ -6,8 +6,8 @@ more than d fragments, so documents that share the content of a fragment are the
 candidates. Their partial overlaps are then counted fragment by fragment and summed.
 
 Groups of near copies are never expanded into all pairs. Within a fragment every document
-is first compared with one other only, and further pairs are tried only between documents
-that are not connected yet. No link that could connect two groups is left out.
+is first compared with one other only. Documents that are not connected by then are paired
+over their rarest shingles. No link that could connect two groups is left out.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from shopseg.llm.common import scratch_table
 from shopseg.llm.components import connected_components
 
 PARTS = 8
-#: Linear comparisons within shared fragments before the remaining pairs are tried.
-STAR_TURNS = 4
+#: Linear comparisons within shared fragments before sets are paired over rare shingles.
+STAR_TURNS = 2
 #: Size classes grow by a quarter each; 128 of them reach beyond any text.
 CLASSES = 128
 BLOCK_BYTES = 1 << 20
@@ -264,6 +264,42 @@ def _selective(shared: DataFrame, similar: Similarity) -> DataFrame:
     return ranked.where(F.col("rank") <= F.col("all") - spare).select("mark", "set_id", "size")
 
 
+def _rare_pairs(sets: DataFrame, parts: DataFrame, similar: Similarity) -> DataFrame:
+    """Pairs of ``sets`` (``set_id``, ``size``, ``component``) in different components that
+    share one of their rarest shingles.
+
+    Two similar sets have an overlap of at least o shingles, so each has at most size - o that
+    the other lacks. In an order that both follow, the first shingle they share is therefore
+    among the first size - o + 1 of either. With rare shingles first, the text that a large
+    group has in common brings no pairs.
+    """
+    p = similar.percent
+    items = sets.join(parts, "set_id").select("set_id", "size", "component", F.explode("items").alias("item"))
+    shared = items.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    own = Window.partitionBy("set_id")
+    ranked = items.join(shared, "item").withColumn(  # shingles of one set only come first
+        "place", F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("n", "item"))
+    )
+    first = scratch_table(ranked.where(f"place <= size - ceil({p} * size / 100) + 1").drop("n"), "rare-shingles")
+    # The largest component of a shingle meets the others, but not itself.
+    each = first.groupBy("item", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = each.groupBy("item").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("several"))
+    a = first.join(largest.where("several > 1"), "item").where("component <> largest").drop("largest", "several")
+    a = a.toDF("item", *[f"a_{c}" for c in a.columns[1:]])
+    b = first.toDF("item", *[f"b_{c}" for c in first.columns[1:]])
+    overlap = f"ceil({p} * (a_size + b_size) / {100 + p})"
+    met = a.join(b, "item").where(f"a_component <> b_component AND a_place <= a_size - {overlap} + 1 AND b_place <= b_size - {overlap} + 1")
+    return _ordered(met, "a_set_id", "a_size", "b_set_id", "b_size")
+
+
+def _ordered(pairs: DataFrame, x: str, x_size: str, y: str, y_size: str) -> DataFrame:
+    """Pairs as (``a``, ``b``, ``a_size``, ``b_size``) with the smaller number first."""
+    return pairs.select(
+        F.least(x, y).alias("a"), F.greatest(x, y).alias("b"),
+        F.expr(f"if({x} < {y}, {x_size}, {y_size})").alias("a_size"), F.expr(f"if({x} < {y}, {y_size}, {x_size})").alias("b_size"),
+    )
+
+
 def similar_groups(documents: DataFrame, similar: Similarity = Similarity()) -> DataFrame:
     """(``doc_id``, ``n_shingles``, ``component_id``) for every row of ``documents``.
 
@@ -289,20 +325,16 @@ def similar_groups(documents: DataFrame, similar: Similarity = Similarity()) ->
         if turn < STAR_TURNS:  # one set of each fragment, another one each time, meets the others
             hub = Window.partitionBy("mark").orderBy(F.xxhash64("set_id", F.lit(turn)))
             met = open_marks.select("mark", "set_id", "size", "component", *[F.first(c).over(hub).alias(f"h_{c}") for c in ("set_id", "size", "component")])
-            pairs = met.where("component <> h_component").select(
-                F.least("set_id", "h_set_id").alias("a"), F.greatest("set_id", "h_set_id").alias("b"),
-                F.expr("if(set_id < h_set_id, size, h_size)").alias("a_size"), F.expr("if(set_id < h_set_id, h_size, size)").alias("b_size"),
-            )
-        else:  # all pairs of sets that are still in different components
-            a = open_marks.select("mark", F.col("set_id").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"))
-            b = open_marks.select("mark", F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"))
-            pairs = a.join(b, "mark").where("a_component < b_component").drop("mark", "a_component", "b_component")
+            pairs = _ordered(met.where("component <> h_component"), "set_id", "size", "h_set_id", "h_size")
+        else:
+            pairs = _rare_pairs(open_marks.select("set_id", "size", "component").distinct(), parts, similar)
         found = scratch_table(_linked(pairs.where(close).distinct(), parts, similar), "links-found")
         links = found if links is None else links.union(found)
-        groups = scratch_table(connected_components(links), "groups")
-        named = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        several = named.groupBy("mark").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("mark")
+        # Early on, connected sets in different components only cost a few more comparisons.
+        groups = scratch_table(connected_components(links, 1 if turn < STAR_TURNS - 1 else None), "groups")
         if turn < STAR_TURNS:
+            named = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+            several = named.groupBy("mark").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("mark")
             open_marks = scratch_table(named.join(several, "mark"), "open-fragments")
     return _name_components(described, groups)
 
