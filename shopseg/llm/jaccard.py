@@ -271,16 +271,22 @@ def _rare_pairs(sets: DataFrame, parts: DataFrame, similar: Similarity) -> DataF
     Two similar sets have an overlap of at least o shingles, so each has at most size - o that
     the other lacks. In an order that both follow, the first shingle they share is therefore
     among the first size - o + 1 of either. With rare shingles first, the text that a large
-    group has in common brings no pairs.
+    group has in common brings few pairs. Most of these fall to a bitmap: each shingle flips
+    one of 256 bits of its set, so two sets differ in at least as many shingles as bits.
     """
     p = similar.percent
     items = sets.join(parts, "set_id").select("set_id", "size", "component", F.explode("items").alias("item"))
     shared = items.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    bits = items.groupBy("set_id").agg(*[
+        F.coalesce(F.bit_xor(F.expr(f"if((shiftright(item, 6) & 3) = {k}, shiftleft(1L, cast(item & 63 AS int)), 0L)")), F.lit(0)).alias(f"bits{k}")
+        for k in range(4)
+    ])
     own = Window.partitionBy("set_id")
     ranked = items.join(shared, "item").withColumn(  # shingles of one set only come first
         "place", F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("n", "item"))
     )
-    first = scratch_table(ranked.where(f"place <= size - ceil({p} * size / 100) + 1").drop("n"), "rare-shingles")
+    first = ranked.where(f"place <= size - ceil({p} * size / 100) + 1").drop("n").join(bits, "set_id")
+    first = scratch_table(first.select("item", *[c for c in first.columns if c != "item"]), "rare-shingles")
     # The largest component of a shingle meets the others, but not itself.
     each = first.groupBy("item", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = each.groupBy("item").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("several"))
@@ -288,7 +294,11 @@ def _rare_pairs(sets: DataFrame, parts: DataFrame, similar: Similarity) -> DataF
     a = a.toDF("item", *[f"a_{c}" for c in a.columns[1:]])
     b = first.toDF("item", *[f"b_{c}" for c in first.columns[1:]])
     overlap = f"ceil({p} * (a_size + b_size) / {100 + p})"
-    met = a.join(b, "item").where(f"a_component <> b_component AND a_place <= a_size - {overlap} + 1 AND b_place <= b_size - {overlap} + 1")
+    differ = " + ".join(f"bit_count(a_bits{k} ^ b_bits{k})" for k in range(4))
+    met = a.join(b, "item").where(
+        f"a_component <> b_component AND a_place <= a_size - {overlap} + 1 AND b_place <= b_size - {overlap} + 1"
+        f" AND {differ} <= a_size + b_size - 2 * {overlap}"
+    )
     return _ordered(met, "a_set_id", "a_size", "b_set_id", "b_size")
 
 
