@@ -14,21 +14,17 @@ def _are_stars(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out > 1 OR out + into > 1").count() == 0
 
 
-def connected_components(links: DataFrame, steps: int | None = None) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """(``node``, ``component``) for every node of ``links`` (``a``, ``b``); the component is
     its smallest node. Links may repeat and point either way; an empty table has no nodes.
 
     Links are turned towards the smallest neighbour again and again ("large star" and
     "small star") until every node points straight at the smallest of its component. Each
     step shuffles the links once or twice and never gathers a component in one place.
-
-    With ``steps`` it stops after that many. Nodes of one component are then connected all
-    the same, but connected nodes may still be in different components.
     """
     low, high = F.least("a", "b").alias("to"), F.greatest("a", "b").alias("node")
     stars = scratch_table(links.where("a <> b").select(high, low).distinct(), "links")
-    done = 0
-    while done != steps and not _are_stars(stars):
+    while not _are_stars(stars):
         # Large star: every larger neighbour of a node points at the node's smallest neighbour.
         both = stars.union(stars.select(F.col("to"), F.col("node")))
         least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
@@ -38,5 +34,4 @@ def connected_components(links: DataFrame, steps: int | None = None) -> DataFram
         least = up.groupBy("node").agg(F.min("to").alias("least"))
         down = up.join(least, "node").where("to <> least").select(F.col("to").alias("node"), F.col("least").alias("to"))
         stars = scratch_table(down.union(least.select("node", F.col("least").alias("to"))).distinct(), "links")
-        done += 1
     return stars.union(stars.select("to", "to")).groupBy("node").agg(F.min("to").alias("component"))

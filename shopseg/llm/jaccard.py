@@ -25,8 +25,6 @@ from shopseg.llm.common import scratch_table
 from shopseg.llm.components import connected_components
 
 PARTS = 8
-#: Linear comparisons within shared fragments before sets are paired over rare shingles.
-STAR_TURNS = 2
 #: Size classes grow by a quarter each; 128 of them reach beyond any text.
 CLASSES = 128
 BLOCK_BYTES = 1 << 20
@@ -323,30 +321,24 @@ def similar_groups(documents: DataFrame, similar: Similarity = Similarity()) ->
     )
     marks = classes.select(F.explode("signatures").alias("mark"), "set_id", "size")
     same = Window.partitionBy("mark")
-    shared = scratch_table(marks.withColumn("sets", F.count(F.lit(1)).over(same)).where("sets > 1"), "shared-fragments")
-    shared = scratch_table(_selective(shared, similar), "selective-fragments")
+    shared = marks.withColumn("sets", F.count(F.lit(1)).over(same)).where("sets > 1")
+    shared = scratch_table(_selective(shared, similar), "shared-fragments")
     members = classes.join(shared.select("set_id").distinct(), "set_id").select(F.col("least_id").alias("_member")).distinct()
     texts = documents.select("doc_id", "text").join(members, F.col("doc_id").eqNullSafe(F.col("_member")), "left_semi")
     parts = scratch_table(_set_parts(texts, similar).dropDuplicates(["set_id", "part"]), "set-parts")
     close = f"100 * least(a_size, b_size) >= {similar.percent} * greatest(a_size, b_size)"
-    open_marks = shared.withColumn("component", F.col("set_id"))
-    links = groups = None
-    for turn in range(STAR_TURNS + 1):
-        if turn < STAR_TURNS:  # one set of each fragment, another one each time, meets the others
-            hub = Window.partitionBy("mark").orderBy(F.xxhash64("set_id", F.lit(turn)))
-            met = open_marks.select("mark", "set_id", "size", "component", *[F.first(c).over(hub).alias(f"h_{c}") for c in ("set_id", "size", "component")])
-            pairs = _ordered(met.where("component <> h_component"), "set_id", "size", "h_set_id", "h_size")
-        else:
-            pairs = _rare_pairs(open_marks.select("set_id", "size", "component").distinct(), parts, similar)
-        found = scratch_table(_linked(pairs.where(close).distinct(), parts, similar), "links-found")
-        links = found if links is None else links.union(found)
-        # Early on, connected sets in different components only cost a few more comparisons.
-        groups = scratch_table(connected_components(links, 1 if turn < STAR_TURNS - 1 else None), "groups")
-        if turn < STAR_TURNS:
-            named = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-            several = named.groupBy("mark").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("mark")
-            open_marks = scratch_table(named.join(several, "mark"), "open-fragments")
-    return _name_components(described, groups)
+    # One set of each fragment meets the others.
+    hub = Window.partitionBy("mark").orderBy(F.xxhash64("set_id"))
+    met = shared.select("set_id", "size", *[F.first(c).over(hub).alias(f"h_{c}") for c in ("set_id", "size")])
+    pairs = _ordered(met.where("set_id <> h_set_id"), "set_id", "size", "h_set_id", "h_size")
+    groups = connected_components(_linked(pairs.where(close).distinct(), parts, similar))
+    # Sets that share a fragment and are not connected yet are paired over rare shingles.
+    named = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    several = named.groupBy("mark").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("mark")
+    waiting = scratch_table(named.join(several, "mark").select("set_id", "size", "component").distinct(), "unconnected-sets")
+    found = _linked(_rare_pairs(waiting, parts, similar).where(close).distinct(), parts, similar)
+    links = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
+    return _name_components(described, connected_components(links))
 
 
 def _name_components(described: DataFrame, groups: DataFrame) -> DataFrame:
