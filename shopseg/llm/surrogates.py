@@ -92,7 +92,7 @@ def _draw(secret: str, attempt: int) -> Column:
     for (script, gender), ending in ENDINGS.items():
         last = F.initcap(_syllables(family, script, 4))
         first = F.initcap(F.concat(_syllables(seed, script, 2 + attempt // 4), F.lit(ending)))
-        again = F.initcap(_syllables(seed, script, 4)) if attempt else last
+        again = F.initcap(_syllables(seed, script, 4 + attempt // 2)) if attempt else last
         drawn = drawn.when(F.col("kind") == f"name-{script}-{gender}", F.when(F.contains("same", F.lit(" ")), F.concat_ws(" ", first, last)).otherwise(again))
     return drawn.otherwise(F.concat((2 + F.substring(digits, 1, 1).cast("int") % 8).cast("string"), F.substring(digits, 2, 9)))
 
@@ -101,7 +101,8 @@ def draw_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """One distinct ``surrogate`` for each distinct (``kind``, ``same``).
 
     A replacement that another entity holds already, or that occurs in the corpus, is drawn
-    again. Nearly all entities are settled in the first attempt.
+    again. Nearly all entities are settled in the first attempt; names grow in later ones, so
+    that there are enough for any number of people.
     """
     real = entities.select("kind", F.lower("same").alias("taken"))
     waiting, settled = entities.select("kind", "same"), None
