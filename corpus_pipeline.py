@@ -21,21 +21,33 @@ from shopseg.llm.surrogates import replace_personal_data
 from shopseg.sources.storage import shared_dir
 
 
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` that also tells rows of one id, or without any, apart by what
+    they hold. It sorts like the id it replaces, missing ids last."""
+    held = F.sha2(F.to_json(F.struct("text", "lang", "source")), 256)
+    return docs.withColumn("doc_id", F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), held.alias("held")))
+
+
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``."""
+    """The rows of ``docs`` whose row id is in ``kept``."""
     ids = kept.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    rows = _with_row_ids(docs).join(ids, F.col("doc_id") == F.col("_kept"), "left_semi")
+    return rows.withColumn("doc_id", F.col("doc_id.id"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops short, repetitive and outlying documents."""
-    return _keep(docs, judge_documents(docs).where("kept"))
+    return _keep(docs, judge_documents(_with_row_ids(docs)).where("kept"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group that shares most of its five-word shingles."""
-    first = similar_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _keep(docs, first).dropDuplicates(["doc_id"])
+    """Keeps the first document of each group that shares most of its five-word shingles.
+
+    Different texts under one id, or without an id, are documents of their own.
+    """
+    first = similar_groups(_with_row_ids(docs)).where("doc_id = component_id")
+    rows = _with_row_ids(_keep(docs, first)).dropDuplicates(["doc_id"])
+    return rows.withColumn("doc_id", F.col("doc_id.id"))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
