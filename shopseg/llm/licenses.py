@@ -2,7 +2,8 @@
 
 A rule is a regular expression for one way of naming one licence. Keywords decide which
 rules are tried on a text at all. Where matches overlap, a match inside a longer one gives
-way, and of two that merely touch the rule that comes first wins. A few fixed phrases are
+way, and of two that merely touch the rule that comes first wins. Rules see line breaks and
+comment marks as single blanks, as statements are mostly wrapped. A few fixed phrases are
 counted by word position besides, whatever the rules decide.
 """
 
@@ -73,6 +74,11 @@ NAMES = [
     ("proprietary", "reserved", r"all rights reserved"),
 ]
 
+#: White space and the comment marks beside it, as they stand where a statement is wrapped.
+WRAP = r"(?:[\s\u00a0]++|(?<=[\s\u00a0])(?:[*/#;%!>|]++|--++|<!--++))++"
+#: A text without any of these makes no statement.
+HINTS = [r"licen[sc]e", r"rights reserved", r"spdx", r"gpl", r"creative commons", r"cc0", r"wtfpl", r"cddl", r"(?<![0-9a-z])cc by"]
+
 #: How a licence may be named: surrounding words, and how sure a match makes us.
 FRAMES = [
     (r"spdx-license-identifier: *{}", 1.0),
@@ -138,14 +144,15 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
-    hint = text.rlike(r"(?i)licen[sc]e|rights reserved|spdx|gpl|creative commons|cc0|wtfpl|cddl|(?<![0-9a-z])cc" + BETWEEN + "by")
+    hint = text.rlike("(?i)" + "|".join(HINTS).replace(" ", BETWEEN))
     counted = documents.select(
         "doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
         F.when(hint, F.sha2(text, 256)).otherwise(F.xxhash64("doc_id").cast("string")).alias("key"),
     )
     hinted = documents.where(hint).select(F.sha2(text, 256).alias("key"), lower_ascii(text).alias("text")).dropDuplicates(["key"])
     hinted = scratch_table(hinted, "license-texts")
-    by_rule = rule_matches(hinted, signature_rules(spark)).groupBy("key").agg(F.collect_set("label").alias("rule_labels"), F.max("sure").alias("sure"))
+    unwrapped = hinted.withColumn("text", F.regexp_replace("text", WRAP, " "))
+    by_rule = rule_matches(unwrapped, signature_rules(spark)).groupBy("key").agg(F.collect_set("label").alias("rule_labels"), F.max("sure").alias("sure"))
     places = _phrase_places(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     scanned = hinted.select("key", places.alias("places")).join(by_rule, "key", "left")
     base = F.array_sort(F.array_distinct(F.transform("places", lambda p: p["label"])))
