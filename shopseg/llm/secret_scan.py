@@ -46,10 +46,19 @@ def candidates(documents: DataFrame, path: str, dictionary: list[str]) -> DataFr
         places = F.filter(F.sequence(F.lit(0), F.size(w) - 1), lambda i: (F.length(w[i]) >= 16) & w[i].rlike(CANDIDATE))
         return F.when(F.size(w) > 0, F.transform(places, around))
 
+    def tokens(s):
+        """Each token of a word with the text that leads to it from the token before."""
+        return F.transform(s["hits"], lambda hit, i: F.struct(
+            hit.alias("token"), F.concat(F.when(i > 0, F.get(s["hits"], i - 1)).otherwise(""), s["gaps"][i]).alias("lead"), (i == 0).alias("first"),
+        ))
+
     found = documents.select("doc_id", F.col(path).alias("_path"), F.explode(let(words_of(F.col("text")), find)).alias("c"))
-    rows = found.select("doc_id", "_path", "c.*").withColumn("token", F.regexp_extract("word", CANDIDATE, 0))
+    parts = F.struct(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)).alias("hits"), F.split("word", CANDIDATE, -1).alias("gaps"))
+    rows = found.select("doc_id", "_path", "c.*").select("doc_id", "_path", "at", "before", F.explode(let(parts, tokens)).alias("t")).select("*", "t.*").drop("t")
     size, token = F.length("token"), F.col("token")
-    context = F.concat_ws(" ", "before", F.expr("substring_index(word, token, 1)"))
+    # Of several fields in one word, only the token's own names it.
+    field = F.regexp_extract("lead", r"[^,;&?{}]*$", 0)
+    context = F.concat_ws(" ", F.when(F.col("first") & (field == F.col("lead")), F.col("before")), field)
     share = lambda pattern: F.regexp_count(token, F.lit(pattern)) / size
     covered = F.length(F.regexp_replace(F.lower(token), "|".join(sorted(dictionary, key=lambda x: (-len(x), x))) or "(?!)", ""))
     return rows.withColumns({
@@ -63,8 +72,8 @@ def candidates(documents: DataFrame, path: str, dictionary: list[str]) -> DataFr
         "slashes": share("/"),
         "named": context.rlike(NAMING).cast("double"),
         "assigned": context.rlike(r"[=:]\W*$").cast("double"),
-        "quoted": F.col("word").rlike(r"^\W*[\"'`]").cast("double"),
-    }).drop("word", "before", "_path")
+        "quoted": F.col("lead").rlike(r"[\"'`]$").cast("double"),
+    }).drop("lead", "first", "before", "_path")
 
 
 def self_labelled(found: DataFrame) -> DataFrame:
@@ -83,7 +92,8 @@ def train(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> PipelineMod
 
 
 def scan_secrets(documents: DataFrame, path: str = "source", labelled: DataFrame | None = None) -> DataFrame:
-    """Every candidate (``doc_id``, word position ``at``) with ``score`` and ``is_secret``.
+    """Every candidate (``doc_id``, word position ``at``) with ``score`` and ``is_secret``. A word
+    without white space, such as a URL or minified JSON, may hold several.
 
     The secret itself is not returned, only its digest. ``labelled`` may bring findings with
     a ``label`` of their own. Where the findings hold one label only, nothing can be learnt
