@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopseg.llm.bpe import encode_documents
-from shopseg.llm.decontamination import find_contamination
+from shopseg.llm.decontamination import find_contamination, tokens
 from shopseg.llm.jaccard import similar_groups
 from shopseg.llm.quality_rules import judge_documents
 from shopseg.llm.surrogates import replace_personal_data
 from shopseg.sources.storage import shared_dir
 
+LEAST_ITEM_WORDS = 5
+
 
 def _with_row_ids(docs: DataFrame) -> DataFrame:
     """``docs`` with a ``doc_id`` that also tells rows of one id, or without any, apart by what
@@ -51,8 +53,12 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    """Drops documents that hold a passage of the benchmark.
+
+    Items of fewer than ``LEAST_ITEM_WORDS`` words, such as short answers, stand in many
+    documents that never saw the benchmark; finding them alone drops nothing.
+    """
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(F.size(tokens(F.col("text"))) >= LEAST_ITEM_WORDS)
     return find_contamination(docs, benchmark).where("benchmark_overlap.n_hit = 0").select(*docs.columns)
 
 

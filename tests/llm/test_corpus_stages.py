@@ -24,3 +24,12 @@ def test_one_document_of_each_group_of_similar_texts_stays(spark):
     kept = corpus_pipeline.near_copies(spark, docs, "")
     expected = [(None, text(1)), (None, text(2)), (5, text(3)), (5, text(4)), (9, text(5) + " end")]
     assert kept.columns == docs.columns and sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_short_benchmark_items_drop_no_document(spark, tmp_path):
+    items = [(1, "New York"), (2, "One"), (3, "which river flows through the old town")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["One day in New York", "Which river flows through the old town? One.", "nothing"]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.benchmark_passages(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
