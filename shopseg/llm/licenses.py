@@ -1,6 +1,7 @@
 """Finds licence statements in texts with ordered signature rules.
 
-A rule is a regular expression for one way of naming one licence. Keywords decide which
+A rule is a regular expression for one way of naming one licence, or for a sentence that only
+its text has. Keywords decide which
 rules are tried on a text at all. Where matches overlap, a match inside a longer one gives
 way, and of two that merely touch the rule that comes first wins. Rules see line breaks and
 comment marks as single blanks, as statements are mostly wrapped. A few fixed phrases are
@@ -9,6 +10,8 @@ counted by word position besides, whatever the rules decide.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,11 +80,43 @@ NAMES = [
 #: White space and the comment marks beside it, as they stand where a statement is wrapped.
 WRAP = r"(?:[\s\u00a0]++|(?<=[\s\u00a0])(?:[*/#;%!>|]++|--++|<!--++))++"
 #: A text without any of these makes no statement.
-HINTS = [r"licen[sc]e", r"rights reserved", r"spdx", r"gpl", r"creative commons", r"cc0", r"wtfpl", r"cddl", r"(?<![0-9a-z])cc by"]
+HINTS = [r"licen[sc]e", r"rights reserved", r"spdx", r"gpl", r"creative commons", r"cc0", r"wtfpl", r"cddl", r"(?<![0-9a-z])cc by", r"hereby granted", r"redistribution and use", r"endorse or promote", r"unencumbered software", r"must not be misrepresented", r"advertising materials mentioning", r"free software foundation"]
+
+#: SPDX identifiers by label; ``-only``, ``-or-later`` and ``+`` may follow. Others are their own label.
+SPDX_LABELS = {
+    "gpl": ["gpl-1.0"], "lgpl": ["lgpl-2.0"], "gfdl": ["gfdl-1.1", "gfdl-1.2", "gfdl-1.3"], "mpl": ["mpl-1.0"], "epl": ["epl-1.0"],
+    "cddl": ["cddl-1.0", "cddl-1.1"], "eupl": ["eupl-1.0", "eupl-1.1", "eupl-1.2"], "artistic": ["artistic-1.0", "artistic-1.0-perl"],
+    "psf": ["psf-2.0", "python-2.0"], "odbl": ["odbl-1.0"],
+    **{cc: [f"{cc}-{version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0")] for cc in ("cc-by", "cc-by-sa", "cc-by-nd", "cc-by-nc", "cc-by-nc-sa", "cc-by-nc-nd")},
+    **{own: [own] for own in (
+        "mit", "mit-0", "0bsd", "bsd-2-clause", "bsd-3-clause", "bsd-4-clause", "isc", "apache-1.1", "apache-2.0", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0",
+        "agpl-3.0", "mpl-1.1", "mpl-2.0", "epl-2.0", "artistic-2.0", "zlib", "bsl-1.0", "unlicense", "wtfpl", "ofl-1.1", "cc0-1.0",
+    )},
+}
+#: What stands before an identifier: the tag and, in an expression, other identifiers.
+SPDX_TAG = r"(?<=spdx-license-identifier ?: ?\({0,3}" + 8 * r"(?:[\w.+-]{1,40}\){0,3} (?:and|or|with) \({0,3})?" + ")"
+
+#: Label, keyword and characteristic sentence of licence texts that need not name themselves.
+SENTENCES = [
+    ("mit", "hereby", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation"),
+    ("bsl-1.0", "hereby", r"permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("isc", "hereby", r"permission to use, copy, modify,? (?:and/or|and|or) distribute this software for any purpose with or without fee is hereby granted, provided that"),
+    ("0bsd", "hereby", r"permission to use, copy, modify,? (?:and/or|and|or) distribute this software for any purpose with or without fee is hereby granted(?=\.)"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd-3-clause", "endorse", r"neither the names? of .{1,200}? may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software must display"),
+    ("apache-2.0", "applicable", r"unless required by applicable law or agreed to in writing, software distributed under the license is distributed on an .?as is.? basis"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    *[
+        (f"{label}-{version}", "redistribute", rf"redistribute it and/or modify it under the terms of the gnu {name}general public license(?:,?| as published by the free software foundation[,;:]?) (?:either )?version {version.removesuffix('.0')}(?:\.0)?")
+        for label, name, versions in (("gpl", "", ("2.0", "3.0")), ("lgpl", "lesser ", ("2.1", "3.0")), ("agpl", "affero ", ("3.0",)))
+        for version in versions
+    ],
+]
 
 #: How a licence may be named: surrounding words, and how sure a match makes us.
 FRAMES = [
-    (r"spdx-license-identifier: *{}", 1.0),
     (r"(?:this|the) \w+ (?:is|are) (?:licen[sc]ed|released|distributed|made available) under (?:the )?(?:terms (?:and conditions )?of (?:the )?)?{}", 1.0),
     (r"(?:licen[sc]ed|released|distributed|published|available) under (?:the )?(?:terms (?:and conditions )?of (?:the )?)?{}", 0.95),
     (r"(?:subject to|governed by|covered by|in accordance with) (?:the )?(?:terms (?:and conditions )?of (?:the )?)?{}", 0.9),
@@ -91,8 +126,15 @@ FRAMES = [
 
 
 def signature_rules(spark: SparkSession) -> DataFrame:
-    """All rules in order of priority: every licence name in every frame."""
+    """All rules in order of priority: SPDX identifiers, sentences of licence texts, and every
+    licence name in every frame."""
     rules = [
+        ("spdx", label, rf"(?<![\w.+-])(?={re.escape(name)}){SPDX_TAG}{re.escape(name)}" + r"(?:-only|-or-later|\+)?(?![\w+-]|\.\w)", 1.0)
+        for label, names in SPDX_LABELS.items()
+        for name in names
+    ]
+    rules += [(keyword, label, r"(?<![\w-])" + sentence, 1.0) for label, keyword, sentence in SENTENCES]
+    rules += [
         (keyword, label, r"(?<![\w-])" + frame.format(name) + r"(?![\w-])", sure)
         for frame, sure in FRAMES
         for label, keyword, name in NAMES
@@ -103,7 +145,7 @@ def signature_rules(spark: SparkSession) -> DataFrame:
 def rule_matches(texts: DataFrame, rules: DataFrame) -> DataFrame:
     """Surviving matches (``key``, ``label``, ``sure``, ``start``, ``end``) in lower-case texts
     (distinct ``key``, ``text``)."""
-    keywords = "|".join(sorted({k for _, k, _ in NAMES}, key=len, reverse=True))
+    keywords = "|".join(sorted({"spdx", *(k for _, k, _ in NAMES + SENTENCES)}, key=len, reverse=True))
     present = F.array_distinct(F.regexp_extract_all("text", F.lit(keywords), F.lit(0)))
     tried = texts.withColumn("keyword", F.explode(present)).join(rules, "keyword")
     tried = tried.withColumn("hits", F.regexp_extract_all("text", F.col("pattern"), F.lit(0))).where(F.size("hits") > 0)
