@@ -5,10 +5,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopseg.sources.storage import shared_dir
+from shopseg.sources.storage import remove_folder, shared_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -31,6 +31,30 @@ def scratch_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one run in the shared space, each removable once nothing reads it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.folder = f"{shared_dir(spark)}/text/run-{uuid.uuid4().hex}"
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+        """Writes ``df`` and reads it back, which cuts the lineage."""
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}"
+        (df.write.partitionBy(partition_by) if partition_by else df.write).parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._tables.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Removes tables that this run wrote."""
+        for table in tables:
+            own = next(entry for entry in self._tables if entry[0] is table)
+            remove_folder(self.spark, own[1])
+            self._tables.remove(own)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, also when ``body`` uses it in loops."""
     return F.transform(F.array(value), body)[0]

@@ -6,11 +6,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopseg.llm.bpe import encode_documents
 from shopseg.llm.decontamination import contamination_report
 from shopseg.llm.jaccard import Similarity, similar_groups
 from shopseg.llm.licenses import scan_licenses
+from shopseg.llm.line_runs import drop_repeated_lines
+from shopseg.llm.phrases import mine_phrases
 from shopseg.llm.quality_rules import judge_documents
 from shopseg.llm.quality_votes import quality_with_holdout
 from shopseg.llm.secret_scan import scan_secrets
@@ -73,3 +76,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the outlier verdict for every document."""
     return judge_documents(_table(spark, folder, "documents"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that many others hold, as a digest of what is left."""
+    left = drop_repeated_lines(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def telling_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading word phrases of each language."""
+    return mine_phrases(_table(spark, folder, "documents"))
