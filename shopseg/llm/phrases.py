@@ -13,11 +13,13 @@ a slot of it may be counted needlessly, which costs time but changes no result.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,16 @@ class FrequentFilter:
         self.first = np.full(SLOTS, NEVER, np.uint8)
         self.last = np.zeros(SLOTS, np.uint8)
 
+    def packed(self) -> tuple[bytes, bytes]:
+        """Both arrays compressed: as few slots are taken, what is sent stays small."""
+        return zlib.compress(self.first, 1), zlib.compress(self.last, 1)
+
+    @classmethod
+    def unpacked(cls, packed: tuple[bytes, bytes]) -> FrequentFilter:
+        found = cls.__new__(cls)
+        found.first, found.last = (np.frombuffer(zlib.decompress(x), np.uint8) for x in packed)
+        return found
+
     def add(self, slots: np.ndarray, scan: int) -> None:
         self.first[slots] = np.minimum(self.first[slots], scan)
         self.last[slots] = scan
@@ -123,17 +135,18 @@ def count_phrases(text: bytes, lang: str, words: int, scan: int, frequent: Frequ
         hashes, pieces, at = hashes[-(words - 1) :], pieces[-(words - 1) :], end
 
 
-def _scan_shard(shard: DataFrame, rule: Collocations, scan: int, frequent: FrequentFilter) -> DataFrame:
-    """Occurrences (``lang``, ``size``, ``phrase``, ``n``) in one shard, in parts."""
-    shared = shard.sparkSession.sparkContext.broadcast(frequent)
+def _scan_shard(shard: DataFrame, rule: Collocations, scan: int, shared: Broadcast) -> DataFrame:
+    """Occurrences (``lang``, ``size``, ``phrase``, ``n``) in one shard, in parts; ``shared`` is
+    the packed filter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = FrequentFilter.unpacked(shared.value)
         for batch in batches:
             texts: dict[str, list[bytes]] = {}
             for lang, text in zip(batch.column(0), batch.column(1)):
                 texts.setdefault(lang.as_py(), []).append(text.as_py())
             for lang, own in texts.items():
-                for size, phrases, n in count_phrases(b"\n".join(own), lang, rule.words, scan, shared.value):
+                for size, phrases, n in count_phrases(b"\n".join(own), lang, rule.words, scan, frequent):
                     columns = [pa.array([lang] * len(n)), pa.array(np.full(len(n), size, np.int32)), phrases, pa.array(n, pa.int64())]
                     yield pa.record_batch(columns, names=[*_KEY, "n"])
 
@@ -185,8 +198,10 @@ def frequent_phrases(documents: DataFrame, rule: Collocations, scratch: Scratch)
     shards = scratch.write(texts, "phrase-shards", partition_by="shard")
     frequent, known, scan, last = FrequentFilter(), None, 0, 0
     while scan < SHARDS or scan <= last + SHARDS:
-        found = _scan_shard(shards.where(F.col("shard") == scan % SHARDS), rule, scan, frequent)
+        shared = documents.sparkSession.sparkContext.broadcast(frequent.packed())
+        found = _scan_shard(shards.where(F.col("shard") == scan % SHARDS), rule, scan, shared)
         merged = scratch.write(_merge(known, found, rule, scan), "phrase-counts")
+        shared.destroy()
         if known is not None:
             scratch.drop(known)
         known, slots = merged, _new_slots(merged, rule, scan)
