@@ -3,7 +3,7 @@
 Phrases are counted by dynamic itemset counting. The documents are dealt into shards that are
 scanned in a circle. Single words are counted from the first scan on. A longer phrase joins
 in as soon as the phrases without its last and without its first word have been found often
-enough, and leaves when every shard has been scanned once since then. So several lengths are
+enough, and leaves when every shard has been scanned once for it. So several lengths are
 counted in the same scan, every count is exact, and rare phrases are mostly never counted.
 
 What is known to be frequent reaches the scans as a filter of fixed size. Phrases that share
@@ -27,9 +27,12 @@ from shopseg.llm.common import Scratch
 from shopseg.llm.hashing import STEP, hash_runs, mix
 
 SHARDS = 3
-SLOTS = 1 << 24
-BLOCK_BYTES = 8 << 20
-NEVER = 255
+SLOTS = 1 << 23
+BLOCK_BYTES = 2 << 20
+NEVER = -1
+#: Marks of a slot: it holds a frequent phrase, one that became frequent within the last circle,
+#: or one that is being counted.
+FREQUENT, RECENT, RUNNING = np.array([1, 2, 4], np.uint8)
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _GAP_BYTE = re.compile(b"[" + re.escape(BREAKS) + rb" \t]")
 _GAP = np.isin(np.arange(256), list(BREAKS + b" \t"))
@@ -48,31 +51,39 @@ class Collocations:
     report: int = 2000
 
 
-class FrequentFilter:
-    """For each slot, the first and the last scan after which a phrase in it became frequent."""
+class ScanFilter:
+    """What is known of the phrases in each slot: the last scan that made one of them frequent,
+    and whether one is being counted at present."""
 
     def __init__(self) -> None:
-        self.first = np.full(SLOTS, NEVER, np.uint8)
-        self.last = np.zeros(SLOTS, np.uint8)
+        self.last = np.full(SLOTS, NEVER, np.int16)
+        self.running = np.zeros(SLOTS, bool)
 
-    def packed(self) -> tuple[bytes, bytes]:
-        """Both arrays compressed: as few slots are taken, what is sent stays small."""
-        return zlib.compress(self.first, 1), zlib.compress(self.last, 1)
+    def update(self, slots: pa.Table, scan: int) -> None:
+        slot, frequent = (slots.column(c).to_numpy() for c in ("slot", "frequent"))
+        self.last[slot[frequent]] = scan
+        self.running[:] = False
+        self.running[slot[~frequent]] = True
 
-    @classmethod
-    def unpacked(cls, packed: tuple[bytes, bytes]) -> FrequentFilter:
-        found = cls.__new__(cls)
-        found.first, found.last = (np.frombuffer(zlib.decompress(x), np.uint8) for x in packed)
-        return found
+    def starts(self, scan: int) -> bool:
+        """Whether a phrase may still have to be counted from this scan on."""
+        return scan < SHARDS or scan <= int(self.last.max()) + SHARDS
 
-    def add(self, slots: np.ndarray, scan: int) -> None:
-        self.first[slots] = np.minimum(self.first[slots], scan)
-        self.last[slots] = scan
+    def more(self, scan: int) -> bool:
+        """Whether there is anything left to count."""
+        return self.starts(scan) or bool(self.running.any())
 
-    def counts_in(self, head: np.ndarray, tail: np.ndarray, scan: int) -> np.ndarray:
-        """Which phrases, given the slots of their two longest parts, this scan counts."""
-        begun = np.maximum(self.first[head], self.first[tail]) < scan
-        return begun & (scan <= np.maximum(self.last[head], self.last[tail]).astype(np.int64) + SHARDS)
+    def marks(self, scan: int) -> np.ndarray:
+        """Marks for a scan. Few slots have any, so the array packs well."""
+        recent = (self.last != NEVER) & (self.last + SHARDS >= scan)
+        return (self.last != NEVER) * FREQUENT | recent * RECENT | self.running * RUNNING
+
+
+def chosen(own: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Which phrases a scan counts, given their marks and those of the phrases a word shorter:
+    both longest parts are frequent, and one became so within the last circle."""
+    head, tail = parts[:-1], parts[1:]
+    return (head & tail & FREQUENT & (head | tail) >> 1 | own & RUNNING) > 0
 
 
 def _lengthen(shorter: np.ndarray, last_word: np.ndarray) -> np.ndarray:
@@ -96,8 +107,9 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
-def count_phrases(text: bytes, lang: str, words: int, scan: int, frequent: FrequentFilter) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-    """(words, phrases, occurrences) for the phrases of ``text`` that take part in a scan.
+def count_phrases(text: bytes, lang: str, words: int, singles: bool, marks: np.ndarray) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+    """(words, phrases, occurrences) for the phrases of ``text`` that a scan counts, given
+    its marks; ``singles`` says whether it counts single words.
 
     A phrase is the hashes of its words, eight bytes each; a single word is followed by its
     letters. Size 0 is the number of all words. Long texts are taken in blocks, which share
@@ -115,19 +127,20 @@ def count_phrases(text: bytes, lang: str, words: int, scan: int, frequent: Frequ
         shared = len(hashes)
         hashes, pieces = np.concatenate((hashes, new)), np.concatenate((pieces, before[first]))
         piece = before[-1]
-        if scan < SHARDS and len(new):
+        if singles and len(new):
             yield 0, pa.array([b""], pa.binary()), np.array([len(new)])
             each, where, n = np.unique(new, return_index=True, return_counts=True)
             letters = zip(each, first[where] + at, last[where] + at)
             yield 1, pa.array([h.tobytes() + text[a:b] for h, a, b in letters], pa.binary()), n
         longer = mix(hashes ^ seed, 2)
+        own = marks[_slots(longer)]
         for size in range(2, words + 1):
             if len(hashes) < size:
                 break
-            slots = _slots(longer)
-            taken = frequent.counts_in(slots[:-1], slots[1:], scan) & (pieces[: 1 - size] == pieces[size - 1 :])
-            taken[: max(0, shared - size + 1)] = False
             longer = _lengthen(longer[:-1], hashes[size - 1 :])
+            parts, own = own, marks[_slots(longer)]
+            taken = chosen(own, parts) & (pieces[: 1 - size] == pieces[size - 1 :])
+            taken[: max(0, shared - size + 1)] = False
             here = np.flatnonzero(taken)
             if len(here):
                 _, where, n = np.unique(longer[here], return_index=True, return_counts=True)
@@ -137,55 +150,64 @@ def count_phrases(text: bytes, lang: str, words: int, scan: int, frequent: Frequ
 
 def _scan_shard(shard: DataFrame, rule: Collocations, scan: int, shared: Broadcast) -> DataFrame:
     """Occurrences (``lang``, ``size``, ``phrase``, ``n``) in one shard, in parts; ``shared`` is
-    the packed filter."""
+    the packed marks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = FrequentFilter.unpacked(shared.value)
+        marks = np.frombuffer(zlib.decompress(shared.value), np.uint8)
         for batch in batches:
             texts: dict[str, list[bytes]] = {}
             for lang, text in zip(batch.column(0), batch.column(1)):
                 texts.setdefault(lang.as_py(), []).append(text.as_py())
             for lang, own in texts.items():
-                for size, phrases, n in count_phrases(b"\n".join(own), lang, rule.words, scan, frequent):
+                for size, phrases, n in count_phrases(b"\n".join(own), lang, rule.words, scan < SHARDS, marks):
                     columns = [pa.array([lang] * len(n)), pa.array(np.full(len(n), size, np.int32)), phrases, pa.array(n, pa.int64())]
                     yield pa.record_batch(columns, names=[*_KEY, "n"])
 
     return shard.select("lang", "text").mapInArrow(count, "lang string, size int, phrase binary, n long")
 
 
-def _merge(known: DataFrame | None, found: DataFrame, rule: Collocations, scan: int) -> DataFrame:
-    """Counts after a scan. ``seen`` marks the shards that a count holds, so that none is added
-    twice; ``since`` is the first scan that found the phrase and ``frequent`` the one after
-    which it was frequent. Rare phrases go once a full circle has counted them."""
-    rows = found.select(*_KEY, F.lit(0).cast("long").alias("n"), F.lit(0).alias("seen"), F.lit(scan).alias("since"), F.lit(None).cast("int").alias("frequent"), F.col("n").alias("new"))
+def _merge(known: DataFrame | None, found: DataFrame, rule: Collocations, scan: int, starts: bool) -> DataFrame:
+    """Counts after a scan. ``since`` is the scan from which on a phrase is counted, ``frequent``
+    the one after which it was found often enough.
+
+    A phrase with enough occurrences in a circle of shards has a shard from which on its count
+    never falls behind an even share of them. So one that falls behind is dropped, and starts
+    again in a later shard if there is need. Single words are kept for the first circle.
+    """
+    since = F.when(F.col("size") < 2, 0).otherwise(scan)
+    rows = found.select(*_KEY, F.lit(0).cast("long").alias("n"), F.lit(None).cast("int").alias("since"), F.lit(None).cast("int").alias("frequent"), F.col("n").alias("new"))
     if known is not None:
         rows = known.withColumn("new", F.lit(0).cast("long")).union(rows)
-    merged = rows.groupBy(*_KEY).agg(F.sum("n").alias("n"), F.max("seen").alias("seen"), F.min("since").alias("since"), F.min("frequent").alias("frequent"), F.sum("new").alias("new"))
-    shard = 1 << scan % SHARDS
-    merged = merged.withColumn("n", F.col("n") + F.when(F.col("seen").bitwiseAND(F.lit(shard)) == 0, F.col("new")).otherwise(0))
-    merged = merged.withColumns({
-        "seen": F.when(F.col("new") > 0, F.col("seen").bitwiseOR(F.lit(shard))).otherwise(F.col("seen")),
-        "frequent": F.coalesce("frequent", F.when(F.col("n") >= rule.least, scan)),
-    })
-    return merged.where((F.col("size") == 0) | (F.col("n") >= rule.least) | (F.col("since") + SHARDS - 1 > scan)).drop("new")
+    merged = rows.groupBy(*_KEY).agg(F.sum("n").alias("n"), F.max("since").alias("since"), F.max("frequent").alias("frequent"), F.sum("new").alias("new"))
+    merged = merged.withColumn("since", F.coalesce("since", since) if starts else F.col("since")).where("since IS NOT NULL")
+    scans = F.lit(scan + 1) - F.col("since")
+    merged = merged.withColumn("n", F.col("n") + F.when(scans <= SHARDS, F.col("new")).otherwise(0))
+    merged = merged.withColumn("frequent", F.coalesce("frequent", F.when(F.col("n") >= rule.least, scan)))
+    enough = F.col("n") * SHARDS >= F.least(scans, F.lit(SHARDS)) * rule.least
+    return merged.where(enough | (F.col("size") == 0) | (F.col("size") == 1) & (scans < SHARDS)).drop("new")
 
 
-def _new_slots(known: DataFrame, rule: Collocations, scan: int) -> np.ndarray:
-    """Slots of the phrases that became frequent in a scan and may be part of longer ones."""
+def _phrase_slots(known: DataFrame, rule: Collocations, scan: int) -> pa.Table:
+    """Slots of the phrases that this scan made frequent and that may be part of longer ones
+    (``frequent``), and of those that the next scan has to go on counting."""
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, np.int64)]
-            for lang, size, phrase in zip(*(c.to_pylist() for c in batch.columns)):
-                words = np.frombuffer(phrase, np.uint64, size)
-                longer = mix(words[:1] ^ _language_seed(lang), 2)
-                for k in range(1, size):
-                    longer = _lengthen(longer, words[k : k + 1])
-                found.append(_slots(longer))
-            yield pa.record_batch([pa.array(np.unique(np.concatenate(found)))], names=["slot"])
-
-    fresh = known.where((F.col("frequent") == scan) & F.col("size").between(1, rule.words - 1)).select("lang", "size", "phrase")
-    return fresh.mapInArrow(slots, "slot long").distinct().toArrow().column(0).to_numpy()
+            for row in batch.to_pylist():
+                words = np.frombuffer(row["phrases"], np.uint64).reshape(-1, row["size"])
+                longer = mix(words[:, 0] ^ _language_seed(row["lang"]), 2)
+                for k in range(1, row["size"]):
+                    longer = _lengthen(longer, words[:, k])
+                found = np.unique(_slots(longer))
+                yield pa.record_batch([pa.array(found), pa.array(np.full(len(found), row["frequent"]))], names=["slot", "frequent"])
+
+    frequent = (F.col("frequent") == scan) & (F.col("size") < rule.words)
+    running = (F.col("size") > 1) & (F.col("since") + SHARDS > scan + 1)
+    uses = F.array_compact(F.array(F.when(frequent, True), F.when(running, False)))
+    listed = known.where("size > 0").select("lang", "size", F.expr("substring(phrase, 1, 8 * size)").alias("phrase"), F.explode(uses).alias("frequent"))
+    groups = listed.groupBy("lang", "size", "frequent", F.pmod(F.xxhash64("phrase"), F.lit(1024)).alias("part"))
+    packed = groups.agg(F.expr("unhex(array_join(collect_list(hex(phrase)), ''))").alias("phrases"))
+    return packed.drop("part").mapInArrow(slots, "slot long, frequent boolean").distinct().toArrow()
 
 
 def frequent_phrases(documents: DataFrame, rule: Collocations, scratch: Scratch) -> DataFrame:
@@ -196,18 +218,16 @@ def frequent_phrases(documents: DataFrame, rule: Collocations, scratch: Scratch)
         F.pmod(F.monotonically_increasing_id(), F.lit(SHARDS)).cast("int").alias("shard"),
     )
     shards = scratch.write(texts, "phrase-shards", partition_by="shard")
-    frequent, known, scan, last = FrequentFilter(), None, 0, 0
-    while scan < SHARDS or scan <= last + SHARDS:
-        shared = documents.sparkSession.sparkContext.broadcast(frequent.packed())
+    known, scan, counted = None, 0, ScanFilter()
+    while counted.more(scan):
+        shared = documents.sparkSession.sparkContext.broadcast(zlib.compress(counted.marks(scan), 1))
         found = _scan_shard(shards.where(F.col("shard") == scan % SHARDS), rule, scan, shared)
-        merged = scratch.write(_merge(known, found, rule, scan), "phrase-counts")
+        merged = scratch.write(_merge(known, found, rule, scan, counted.starts(scan)), "phrase-counts")
         shared.destroy()
         if known is not None:
             scratch.drop(known)
-        known, slots = merged, _new_slots(merged, rule, scan)
-        if len(slots):
-            frequent.add(slots, scan)
-            last = scan
+        known = merged
+        counted.update(_phrase_slots(known, rule, scan), scan)
         scan += 1
     scratch.drop(shards)
     return known.where((F.col("size") == 0) | (F.col("n") >= rule.least)).select(*_KEY, "n")
