@@ -22,6 +22,10 @@ GAP = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORDS_PER_FILE = 50_000
+#: Up to so many pieces of cut records are sent to all executors; more are joined by a shuffle.
+BROADCAST_PIECES = 200_000
+#: What tells the pieces between two cuts apart, the same in every scan of an archive.
+_PIECE = ("file", "block", "order")
 
 
 def sha1_base32(data: Column) -> Column:
@@ -115,8 +119,9 @@ def _with_offsets(cuts: DataFrame) -> DataFrame:
     return placed.where(F.col("offset").isNotNull())
 
 
-def reachable_records(candidates: DataFrame) -> DataFrame:
-    """The candidates (``file``, ``offset``, ``successor``) on the chain from offset 0."""
+def mark_reachable(candidates: DataFrame) -> DataFrame:
+    """The candidates (``file``, ``offset``, ``successor``) with ``reachable``, which says
+    whether they are on the chain from offset 0."""
     ordered = Window.partitionBy("file").orderBy("offset")
     joined = F.coalesce(F.lag("successor").over(ordered) == F.col("offset"), F.lit(False))
     runs = candidates.withColumn("_starts", F.when(joined, 0).otherwise(1)).withColumn("run", F.sum("_starts").over(ordered))
@@ -133,7 +138,8 @@ def reachable_records(candidates: DataFrame) -> DataFrame:
         further = onward.select("file", F.col("run").alias("to_run"), F.col("_to").alias("_run"), "_enter")
         twice = jumps.select("file", "run", "to_run").join(further, ["file", "to_run"])
         jumps = scratch_table(twice.select("file", "run", F.col("_run").alias("to_run"), F.col("_enter").alias("enter")), "warc-jumps")
-    return runs.join(reached, ["file", "run"]).where("offset >= enter").drop("run", "enter", "successor")
+    marked = runs.join(reached, ["file", "run"], "left")
+    return marked.withColumn("reachable", F.coalesce(F.col("offset") >= F.col("enter"), F.lit(False))).drop("run", "enter")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -141,9 +147,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     Digest and size are computed from the stored payload; a revisit record, which stores
     none, states those of the page it refers to. ``payload`` holds the content only where a
-    page itself contains a ``WARC/1.1`` line, as that record had to be put together again;
-    use ``read_payloads`` for all contents. A record cut off by the end of its file is left
-    out.
+    page itself contains a ``WARC/1.1`` line, as that record had to be put together again.
+    A record cut off by the end of its file is left out.
     """
     cuts = _cuts(spark, path)
     fields = _parsed(F.col("value"))
@@ -157,13 +162,13 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         "payload_bytes": F.when(whole, F.octet_length("payload").cast("long")),
     }).drop("value", "_length", "payload")
     candidates = _with_offsets(parsed)
-    candidates = candidates.withColumn("successor", F.col("offset") + len(MAGIC) + F.col("_needs")).drop("block", "order", "size", "_needs")
-    records = scratch_table(reachable_records(candidates), "warc-records")
-    kept = [c for c in records.columns if c not in ("whole", "payload_digest", "payload_bytes")]
+    candidates = candidates.withColumn("successor", F.col("offset") + len(MAGIC) + F.col("_needs")).drop("size", "_needs")
+    marked = scratch_table(mark_reachable(candidates), "warc-records")
+    records = marked.where("reachable")
+    kept = [c for c in records.columns if c not in ("block", "order", "successor", "reachable", "whole", "payload_digest", "payload_bytes")]
     direct = records.where("whole").select(*kept, "payload_digest", "payload_bytes", F.lit(None).cast("binary").alias("payload"))
     broken = records.where("NOT whole").select(*kept)
-    content = read_payloads(spark, path, records, broken.select("file").distinct())
-    mended = broken.join(content, ["file", "offset"]).select(
+    mended = broken.join(_mended_payloads(spark, path, marked), ["file", "offset"]).select(
         *kept, sha1_base32(F.col("payload")).alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_bytes"), "payload"
     )
     found = direct.union(mended)
@@ -174,17 +179,20 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     }).drop("stated_digest", "stated_bytes")
 
 
-def read_payloads(spark: SparkSession, path: str, records: DataFrame, files: DataFrame) -> DataFrame:
-    """Contents (``file``, ``offset``, ``payload``) of the given records in the given files.
+def _mended_payloads(spark: SparkSession, path: str, marked: DataFrame) -> DataFrame:
+    """Contents (``file``, ``offset``, ``payload``) of the records that were cut inside.
 
-    Pieces of a page that were taken for records are put back between its own pieces.
+    Which pieces belong together is worked out on the narrow candidates. Only those pieces are
+    then taken from the archive, so the text of whole records is never moved.
     """
-    cuts = _with_offsets(_cuts(spark, path).join(files, "file", "left_semi"))
-    true = records.select("file", "offset", F.lit(True).alias("true"))
-    marked = cuts.join(true, ["file", "offset"], "left")
+    cut_files = marked.where("reachable AND NOT whole").select("file").distinct()
     so_far = Window.partitionBy("file").orderBy("offset")
-    owned = marked.withColumn("owner", F.last(F.when(F.col("true"), F.col("offset")), ignorenulls=True).over(so_far))
-    pieces = owned.groupBy("file", F.col("owner").alias("offset")).agg(F.sort_array(F.collect_list(F.struct(F.col("offset").alias("o"), "value"))).alias("p"))
+    owner = F.last(F.when(F.col("reachable"), F.struct(F.col("offset").alias("owner"), "whole")), ignorenulls=True).over(so_far)
+    owned = marked.join(cut_files, "file", "left_semi").withColumn("o", owner).where("NOT o.whole")
+    owned = scratch_table(owned.select(*_PIECE, F.col("offset").alias("at"), F.col("o.owner").alias("offset")), "warc-pieces")
+    if owned.count() <= BROADCAST_PIECES:
+        owned = F.broadcast(owned)
+    pieces = _cuts(spark, path).join(owned, list(_PIECE)).groupBy("file", "offset").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("p"))
     record = pieces.withColumn("value", F.array_join(F.transform("p", lambda x: x["value"]), MAGIC)).drop("p")
     for name, column in _parsed(F.col("value")).items():
         if name in ("_length", "_needs", "payload"):
