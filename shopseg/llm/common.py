@@ -17,18 +17,34 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: The characters between such words.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 WHITE = " \t\n\x0b\x0c\r"
 
 
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Writes ``df`` to a new folder and reads it back.
+
+    The shuffle files behind it go as soon as it is written, since nothing reads them again.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        writer = df.select("*").write  # a new plan, which follows the setting
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def scratch_table(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a new folder in the shared space and reads it back.
 
     This cuts the lineage: a lost executor recomputes nothing that was written. Spark
     also knows the size of a written table, so it can decide on broadcasts by itself.
     """
-    path = f"{shared_dir(df.sparkSession)}/text/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_table(df, f"{shared_dir(df.sparkSession)}/text/{name}-{uuid.uuid4().hex}")
 
 
 class Scratch:
@@ -42,8 +58,7 @@ class Scratch:
     def write(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Writes ``df`` and reads it back, which cuts the lineage."""
         path = f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}"
-        (df.write.partitionBy(partition_by) if partition_by else df.write).parquet(path)
-        table = self.spark.read.schema(df.schema).parquet(path)
+        table = write_table(df, path, partition_by)
         self._tables.append((table, path))
         return table
 

@@ -14,25 +14,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopseg.llm.common import scratch_table
+from shopseg.llm.common import Scratch, scratch_table
 from shopseg.llm.components import connected_components
+from shopseg.llm.hashing import STEP, hash_runs, mix
 
 PARTS = 8
 #: Size classes grow by a quarter each; 128 of them reach beyond any text.
 CLASSES = 128
 BLOCK_BYTES = 1 << 20
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_BASE = np.uint64(0xD6E8FEB86659FD93)
-_BASE_INVERSE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
-_BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTES[65:91] = _BYTES[97:123]  # A to Z count as a to z
+#: Marks of fragments are compared in so many turns.
+TURNS = 2
+#: So many sets are remembered by a task, which lists equal ones once.
+SETS_REMEMBERED = 200_000
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -45,21 +45,6 @@ class Similarity:
     percent: int = 80
 
 
-def _mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Spreads 64-bit numbers evenly."""
-    x = x + np.uint64((seed + 1) * int(_STEP) % (1 << 64))
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    power, inverse = np.full(n, _BASE), np.full(n, _BASE_INVERSE)
-    power[0] = inverse[0] = 1
-    return np.cumprod(power), np.cumprod(inverse)
-
-
 def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of every word in UTF-8 text, A to Z lower-cased."""
     hashes, starts, at = [], [], 0
@@ -68,13 +53,8 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         if end < len(data):  # blocks end at white space, so no word is cut
             space = next((i for i in range(end, len(data)) if _WHITE[data[i]]), len(data))
             end = space
-        block = np.frombuffer(data[at:end], dtype=np.uint8)
-        word = np.concatenate(([False], ~_WHITE[block], [False]))
-        change = np.flatnonzero(word[1:] != word[:-1])
-        first, last = change[::2], change[1::2]
-        power, inverse = _powers(max(1 << 21, 1 << int(len(block)).bit_length()))
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[block] * power[: len(block)], dtype=np.uint64)))
-        hashes.append(_mix((total[last] - total[first]) * inverse[first] + (last - first).astype(np.uint64)))
+        words, first, _ = hash_runs(np.frombuffer(data[at:end].lower(), dtype=np.uint8), _WHITE)
+        hashes.append(words)
         starts.append(first + at)
         at = end
     if not hashes:
@@ -89,9 +69,9 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     hashes, starts = word_hashes(b" ".join(encoded))
     bounds = np.cumsum([0] + [len(e) + 1 for e in encoded])
     cuts = np.searchsorted(starts, bounds)
-    joined = _mix(hashes, 1)
+    joined = mix(hashes, 1)
     for k in range(1, words):
-        joined = _mix(joined[:-1] * _STEP + hashes[k:], 1) if len(joined) > 1 else joined[:0]
+        joined = mix(joined[:-1] * STEP + hashes[k:], 1) if len(joined) > 1 else joined[:0]
     sets = []
     for a, b in zip(cuts[:-1], cuts[1:]):
         if b - a >= words:
@@ -99,7 +79,7 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
         elif b > a:
             short = np.uint64(b - a)
             for h in hashes[a:b]:
-                short = _mix(np.array([short * _STEP + h]), 2)[0]
+                short = mix(np.array([short * STEP + h]), 2)[0]
             sets.append(np.array([short], dtype=np.uint64))
         else:
             sets.append(np.zeros(0, np.uint64))
@@ -159,14 +139,14 @@ def signatures(items: np.ndarray, percent: int) -> np.ndarray:
     than are allowed for."""
     out = []
     for number, count, allowed in _fragments(len(items), percent) if len(items) else ():
-        place = ((_mix(items, 3) >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+        place = ((mix(items, 3) >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         order = np.argsort(place, kind="stable")
         place = place[order]
         first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-        content = np.add.reduceat(_mix(items, 4)[order], first)
-        marks = _mix(content ^ _mix(place[first], 5), 6)
+        content = np.add.reduceat(mix(items, 4)[order], first)
+        marks = mix(content ^ mix(place[first], 5), 6)
         if count - len(first) > allowed:
-            marks = np.concatenate((marks, _mix(np.setdiff1d(np.arange(count, dtype=np.uint64), place[first]), 7)))
+            marks = np.concatenate((marks, mix(np.setdiff1d(np.arange(count, dtype=np.uint64), place[first]), 7)))
         out.append((marks & ~np.uint64(CLASSES - 1)) | np.uint64(number))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
@@ -189,33 +169,45 @@ def set_number(items: np.ndarray) -> int | None:
     """A number that equal sets share; None for an empty set."""
     if not len(items):
         return None
-    total = _mix(items, 8).sum(dtype=np.uint64) + np.uint64(len(items))
-    return int(_mix(np.array([total])).view(np.int64)[0])
+    total = mix(items, 8).sum(dtype=np.uint64) + np.uint64(len(items))
+    return int(mix(np.array([total])).view(np.int64)[0])
 
 
 def describe_sets(documents: DataFrame, similar: Similarity) -> DataFrame:
-    """Per document: size of its shingle set, ``set_id`` (equal for equal sets, NULL for
-    empty ones) and the signatures of its fragments."""
+    """Per document: size of its shingle set and ``set_id`` (equal for equal sets, NULL for
+    empty ones)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in _text_blocks(batch, "text"):
                 sets = shingle_sets(texts, similar.words)
-                signed = [signatures(s, similar.percent).view(np.int64) for s in sets]
-                ids = [set_number(x) for x in sets]
-                offsets = np.cumsum([0] + [len(s) for s in signed]).astype(np.int32)
-                yield pa.record_batch(
-                    [
-                        batch.column("doc_id").slice(first, len(texts)),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(ids, pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(signed), pa.int64())),
-                    ],
-                    names=["doc_id", "n_shingles", "set_id", "signatures"],
-                )
-
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, signatures array<long>"
-    return documents.select("doc_id", "text").mapInArrow(describe, schema)
+                ids = pa.array([set_number(x) for x in sets], pa.int64())
+                yield pa.record_batch([batch.column("doc_id").slice(first, len(texts)), pa.array([len(s) for s in sets], pa.int64()), ids], names=["doc_id", "n_shingles", "set_id"])
+
+    return documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long")
+
+
+def _shared_marks(documents: DataFrame, similar: Similarity, turn: int) -> DataFrame:
+    """(``mark``, ``set_id``, ``size``, ``sets``) for the fragments that several sets share.
+
+    Only every ``TURNS``th mark is looked at in one turn, so that few are on disk at once.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for _, texts in _text_blocks(batch, "text"):
+                named = {i: s for s in shingle_sets(texts, similar.words) if (i := set_number(s)) is not None and i not in seen}
+                seen = (seen if len(seen) < SETS_REMEMBERED else set()) | named.keys()
+                signed = [signatures(s, similar.percent) for s in named.values()]
+                signed = [m[(m >> np.uint64(40)) % np.uint64(TURNS) == turn].view(np.int64) for m in signed]
+                if signed:
+                    n = [len(m) for m in signed]
+                    held = (np.concatenate(signed), np.repeat(list(named), n), np.repeat([len(s) for s in named.values()], n))
+                    yield pa.record_batch([pa.array(x, pa.int64()) for x in held], names=["mark", "set_id", "size"])
+
+    marks = documents.select("text").mapInArrow(mark, "mark long, set_id long, size long").repartition("mark").distinct()
+    return marks.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("mark"))).where("sets > 1")
 
 
 def _set_parts(documents: DataFrame, similar: Similarity) -> DataFrame:
@@ -315,17 +307,15 @@ def similar_groups(documents: DataFrame, similar: Similarity = Similarity()) ->
     without words (NULL and blank texts) link with nothing. Rows that repeat a text or a
     ``doc_id`` are fine; a NULL ``doc_id`` belongs to the component of its text.
     """
-    described = scratch_table(describe_sets(documents, similar), "shingle-sets")
-    classes = described.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("size"), F.first("signatures").alias("signatures")
-    )
-    marks = classes.select(F.explode("signatures").alias("mark"), "set_id", "size")
-    same = Window.partitionBy("mark")
-    shared = marks.withColumn("sets", F.count(F.lit(1)).over(same)).where("sets > 1")
-    shared = scratch_table(_selective(shared, similar), "shared-fragments")
+    scratch = Scratch(documents.sparkSession)
+    described = scratch.write(describe_sets(documents, similar), "shingle-sets")
+    classes = described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
+    turns = [scratch.write(_shared_marks(documents, similar, turn), "marks") for turn in range(TURNS)]
+    shared = scratch.write(_selective(reduce(DataFrame.union, turns), similar), "shared-fragments")
+    scratch.drop(*turns)
     members = classes.join(shared.select("set_id").distinct(), "set_id").select(F.col("least_id").alias("_member")).distinct()
     texts = documents.select("doc_id", "text").join(members, F.col("doc_id").eqNullSafe(F.col("_member")), "left_semi")
-    parts = scratch_table(_set_parts(texts, similar).dropDuplicates(["set_id", "part"]), "set-parts")
+    parts = scratch.write(_set_parts(texts, similar).dropDuplicates(["set_id", "part"]), "set-parts")
     close = f"100 * least(a_size, b_size) >= {similar.percent} * greatest(a_size, b_size)"
     # One set of each fragment meets the others.
     hub = Window.partitionBy("mark").orderBy(F.xxhash64("set_id"))
@@ -335,10 +325,33 @@ def similar_groups(documents: DataFrame, similar: Similarity = Similarity()) ->
     # Sets that share a fragment and are not connected yet are paired over rare shingles.
     named = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     several = named.groupBy("mark").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("mark")
-    waiting = scratch_table(named.join(several, "mark").select("set_id", "size", "component").distinct(), "unconnected-sets")
-    found = _linked(_rare_pairs(waiting, parts, similar).where(close).distinct(), parts, similar)
-    links = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
-    return _name_components(described, connected_components(links))
+    waiting = scratch.write(named.join(several, "mark").select("set_id", "size", "component").distinct(), "unconnected-sets")
+    groups = _join_groups(groups, _rare_pairs(waiting, parts, similar).where(close).distinct(), parts, similar, scratch)
+    return _name_components(described, groups)
+
+
+def _join_groups(groups: DataFrame, pairs: DataFrame, parts: DataFrame, similar: Similarity, scratch: Scratch) -> DataFrame:
+    """The groups after all ``pairs`` that link have joined them.
+
+    Pairs are compared in rounds, first one for each set and then more and more. Pairs whose
+    sets are in one group by then are left out, as their link would change nothing.
+    """
+    each = 1
+    waiting = scratch.write(pairs, "pairs")
+    while not waiting.isEmpty():
+        place = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("b"), "b"))
+        placed = scratch.write(waiting.withColumn("place", place), "pairs")
+        found = _linked(placed.where(F.col("place") <= each).drop("place"), parts, similar)
+        old = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(old.union(found))
+        rest = placed.where(F.col("place") > each).drop("place")
+        for side in ("a", "b"):
+            own = groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
+            rest = rest.join(own, side, "left").withColumn(f"{side}_group", F.coalesce(f"{side}_group", side))
+        scratch.drop(waiting)
+        waiting = scratch.write(rest.where("a_group <> b_group").select("a", "b", "a_size", "b_size"), "pairs")
+        each *= 8
+    return groups
 
 
 def _name_components(described: DataFrame, groups: DataFrame) -> DataFrame:
