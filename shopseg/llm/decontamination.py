@@ -113,7 +113,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, width: int =
         return F.struct(
             F.size(w).alias("n_words"),
             F.coalesce(_covered(spans), F.lit(0)).alias("n_hit"),
-            F.coalesce(F.array_distinct(F.transform(held, lambda p: p["item_id"])), F.array().cast("array<bigint>")).alias("items"),
+            F.coalesce(F.array_distinct(F.transform(held, lambda p: p["item_id"])), F.array().cast(f"array<{benchmark.schema['item_id'].dataType.simpleString()}>")).alias("items"),
         )
 
     checked = rows.withColumn("benchmark_overlap", let(tokens(F.col("text")), check))

@@ -62,7 +62,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, settings: VoteSetti
     chosen = documents.select("doc_id", "text").join(F.broadcast(picks[0].union(picks[1])), "doc_id")
     rows = chosen.select("text", "quality").mapInArrow(profiles, "profile binary, quality int").collect()
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        return None
     # Rows arrive in any order; sorting makes the fit repeat exactly.
     rows = sorted((bytes(r["profile"]), r["quality"]) for r in rows)
     return np.stack([np.frombuffer(r[0], dtype=np.float32) for r in rows]), np.array([r[1] for r in rows], dtype=np.float32)
@@ -71,10 +71,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, settings: VoteSetti
 def score_quality(documents: DataFrame, labels: DataFrame, settings: VoteSettings = VoteSettings()) -> DataFrame:
     """(``doc_id``, ``score``) for every whole document; higher means label 1 is likelier.
 
-    ``labels`` holds the rows to learn from and must have some. Texts without any similar
-    neighbour, such as empty ones, get the score of an even vote over the sample.
+    ``labels`` holds the rows to learn from; without any, every score is 0.5. Texts without any
+    similar neighbour, such as empty ones, get the score of an even vote over the sample.
     """
-    profiles, marks = labelled_sample(documents, labels, settings)
+    sample = labelled_sample(documents, labels, settings)
+    if sample is None:
+        return documents.select("doc_id", F.lit(0.5).alias("score"))
+    profiles, marks = sample
     mean = profiles.mean(axis=0)
     values, vectors = np.linalg.eigh(np.cov(profiles - mean, rowvar=False) if len(profiles) > 1 else np.eye(profiles.shape[1]))
     axes = vectors[:, np.argsort(values)[::-1][: settings.dimensions]].astype(np.float32)

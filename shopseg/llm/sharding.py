@@ -41,7 +41,7 @@ def number_within(df: DataFrame, shard: str, order: str, slot: str = "slot") ->
     each block is numbered by itself, and block offsets come from a small table of counts.
     """
     blocks = 1 + df.count() // (SHARDS * ROWS_PER_BLOCK)
-    rows = df.withColumn("_block", F.pmod(F.xxhash64(F.lit("block"), F.col(order)), F.lit(blocks)))
+    rows = df.withColumn("_block", F.pmod(F.xxhash64(F.lit("block"), *df.columns), F.lit(blocks)))
     before = Window.partitionBy(shard).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         rows.groupBy(shard, "_block").agg(F.count(F.lit(1)).alias("_n"))
