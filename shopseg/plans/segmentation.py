@@ -29,6 +29,7 @@ from shopseg.operators import embeddings as emb
 from shopseg.operators import lines as ln
 from shopseg.operators import segments as seg
 from shopseg.operators import value as val
+from shopseg.schemas import DASHBOARD, DASHBOARD_COLUMNS
 from shopseg.sources.storage import is_complete, write_stage
 from shopseg.sources.tables import InputTables
 from shopseg.sources.vectors import check_vectors
@@ -65,7 +66,11 @@ def _folder_lock(path: str) -> threading.Lock:
 
 
 class Segmentation:
-    """Stages of one run. ``vectors`` is ``saved`` (reloaded, checked) or ``trained``."""
+    """Stages of one run. ``vectors`` is ``saved`` (reloaded, checked) or ``trained``.
+
+    A ``lasting`` run gives its tables names that do not depend on the settings, so that the
+    next run replaces them.
+    """
 
     def __init__(
         self,
@@ -75,6 +80,7 @@ class Segmentation:
         stage_dir: str | None = None,
         resume: bool = False,
         share: bool = False,
+        lasting: bool = False,
     ):
         if vectors not in VECTOR_SOURCES:
             raise ValueError(f"vectors must be one of {VECTOR_SOURCES}")
@@ -85,6 +91,7 @@ class Segmentation:
         self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
         self.resume = resume
         self.share = share
+        self.lasting = lasting
         self.reused: list[str] = []
 
     # --- stage materialisation ----------------------------------------------------
@@ -94,15 +101,15 @@ class Segmentation:
 
     def _v(self, name: str) -> str:
         """Stage name of a table that depends on the vectors, tagged by what they depend on."""
-        return f"{name}-{self.config.vectors_tag(self.vectors_source)}"
+        return name if self.lasting else f"{name}-{self.config.vectors_tag(self.vectors_source)}"
 
     def _vp(self, name: str) -> str:
         """Stage name of a table that depends on the vectors and the city pools."""
-        return f"{self._v(name)}-{self.config.values_tag()}"
+        return name if self.lasting else f"{self._v(name)}-{self.config.values_tag()}"
 
     def _vpl(self, name: str) -> str:
         """Stage name of a table that also depends on the segment rules."""
-        return f"{self._vp(name)}-{self.config.labels_tag()}"
+        return name if self.lasting else f"{self._vp(name)}-{self.config.labels_tag()}"
 
     def _stage(self, name: str, build, parallel: bool = False) -> DataFrame:
         if self.stage_dir is None:
@@ -229,7 +236,7 @@ class Segmentation:
 
     @cached_property
     def pools(self) -> DataFrame:
-        return self._stage(f"city_pools-{self.config.values_tag()}", lambda: val.city_pools(self.lines, self.config.pool_size))
+        return self._stage("city_pools" if self.lasting else f"city_pools-{self.config.values_tag()}", lambda: val.city_pools(self.lines, self.config.pool_size))
 
     @cached_property
     def item_city_stats(self) -> DataFrame:
@@ -329,9 +336,7 @@ class Segmentation:
 
 
 def read_dashboard(spark, path: str) -> DataFrame:
-    from shopseg.schemas import DASHBOARD_COLUMNS
-
-    return spark.read.parquet(path).select(*DASHBOARD_COLUMNS)
+    return spark.read.schema(DASHBOARD).parquet(path).select(*DASHBOARD_COLUMNS)
 
 
 def publish_dashboard(rows: DataFrame, path: str, refreshed: DataFrame | None = None) -> DataFrame:

@@ -76,3 +76,9 @@ CUSTOMER_LABELS = _struct(
 DASHBOARD_COLUMNS = (
     "brandname", "territoryname", "categoryname", "store_format", "period_type", "label", "number", "perct",
 )
+
+# A table without rows has no files that could tell its columns.
+DASHBOARD = _struct(
+    ("brandname", S), ("territoryname", S), ("categoryname", S), ("store_format", S), ("period_type", S), ("label", S),
+    ("number", L), ("perct", D),
+)
