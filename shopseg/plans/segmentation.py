@@ -15,6 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopseg.config import (
     AXIS_MODELS,
@@ -335,8 +336,8 @@ class Segmentation:
         return self.dashboard
 
 
-def read_dashboard(spark, path: str) -> DataFrame:
-    return spark.read.schema(DASHBOARD).parquet(path).select(*DASHBOARD_COLUMNS)
+def read_dashboard(spark, path: str, schema: StructType = DASHBOARD) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*DASHBOARD_COLUMNS)
 
 
 def publish_dashboard(rows: DataFrame, path: str, refreshed: DataFrame | None = None) -> DataFrame:
@@ -347,8 +348,8 @@ def publish_dashboard(rows: DataFrame, path: str, refreshed: DataFrame | None =
     the table is replaced whole.
     """
     if refreshed is not None:
-        kept = read_dashboard(rows.sparkSession, path).join(refreshed.select("period_type").distinct(), "period_type", "left_anti")
+        kept = read_dashboard(rows.sparkSession, path, rows.schema).join(refreshed.select("period_type").distinct(), "period_type", "left_anti")
         # The table is read and replaced, so its new contents are written elsewhere first.
         rows = write_stage(rows.unionByName(kept.select(*rows.columns)), f"{path}_next")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period_type").parquet(path)
-    return read_dashboard(rows.sparkSession, path)
+    return read_dashboard(rows.sparkSession, path, rows.schema)
