@@ -26,12 +26,17 @@ DECILE_COLUMNS = (
 )
 
 
-def exclude_stores(values: DataFrame, prefixes: tuple[str, ...], codes: tuple[str, ...]) -> DataFrame:
-    """Drops convenience stores (by code prefix) and individually excluded stores."""
+def is_scored_store(prefixes: tuple[str, ...], codes: tuple[str, ...]) -> Column:
+    """False for convenience stores (by code prefix) and individually excluded stores."""
     keep = ~F.col("store_code").isin(*codes)
     for prefix in prefixes:
         keep = keep & ~F.col("store_code").startswith(prefix)
-    return values.filter(keep)
+    return keep
+
+
+def exclude_stores(values: DataFrame, prefixes: tuple[str, ...], codes: tuple[str, ...]) -> DataFrame:
+    """Keeps the rows of stores that are scored."""
+    return values.filter(is_scored_store(prefixes, codes))
 
 
 def decile_scores(

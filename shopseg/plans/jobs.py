@@ -45,7 +45,7 @@ def _tables(spark: SparkSession, folder: str) -> InputTables:
 _PROCESS_TOKEN = uuid.uuid4().hex
 
 
-def _plan(spark: SparkSession, folder: str, config: SegmentConfig = DEFAULT_CONFIG, vectors: str = "saved") -> Segmentation:
+def stage_plan(spark: SparkSession, folder: str, config: SegmentConfig = DEFAULT_CONFIG, vectors: str = "saved") -> Segmentation:
     """A plan whose stages (lines, catalogue, values, labels...) are written once each
     as they are first used, so that later stages start from files instead of re-running
     the whole lineage. Jobs of one process over the same input and configuration share
@@ -63,12 +63,12 @@ def _publish(spark: SparkSession, df: DataFrame, folder: str, job: str, table: s
 
 def current_departments(spark: SparkSession, folder: str) -> DataFrame:
     """Newest version of each department, written as the department table."""
-    return _plan(spark, folder).departments
+    return stage_plan(spark, folder).departments
 
 
 def family_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Family codes with English and Chinese names, written as the family dictionary."""
-    return _plan(spark, folder).families
+    return stage_plan(spark, folder).families
 
 
 def family_dictionary_four_char(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,17 +78,17 @@ def family_dictionary_four_char(spark: SparkSession, folder: str) -> DataFrame:
 
 def eligible_receipt_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible, enriched loyalty lines of the 2025 window, written as the lines table."""
-    return _plan(spark, folder).lines
+    return stage_plan(spark, folder).lines
 
 
 def eligible_lines_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible lines selected by posting year 2025 instead of the transaction date."""
-    return _plan(spark, folder, DEFAULT_CONFIG.with_(year_key="2025")).lines
+    return stage_plan(spark, folder, DEFAULT_CONFIG.with_(year_key="2025")).lines
 
 
 def lines_family_from_item(spark: SparkSession, folder: str) -> DataFrame:
     """Each eligible line's family code next to the one its item master row implies."""
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     return ln.family_from_item(p.lines, p.t.item_master)
 
 
@@ -118,38 +118,38 @@ def items_missing_from_master(spark: SparkSession, folder: str) -> DataFrame:
 
 def inferred_brand_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """Brand guessed per (family, first two description characters)."""
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     return cat.infer_brand(cat.sold_items(p.lines, p.families))
 
 
 def item_detail_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue of sold items with brand-family tokens, written as the item catalogue."""
-    return _plan(spark, folder).catalog
+    return stage_plan(spark, folder).catalog
 
 
 def sold_families(spark: SparkSession, folder: str) -> DataFrame:
     """Families that sold, with their Chinese name and current department name."""
-    return _plan(spark, folder).sold_families
+    return stage_plan(spark, folder).sold_families
 
 
 def import_suffix_rules(spark: SparkSession, folder: str) -> DataFrame:
     """(suffix, department) merge rules from imported family names."""
-    return _plan(spark, folder).suffix_rules
+    return stage_plan(spark, folder).suffix_rules
 
 
 def canonical_family_names(spark: SparkSession, folder: str) -> DataFrame:
     """Merged Chinese name per sold family."""
-    return _plan(spark, folder).canonical_names
+    return stage_plan(spark, folder).canonical_names
 
 
 def family_name_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue rows with their merged family name, written as the merged catalogue."""
-    return _plan(spark, folder).merged_catalog
+    return stage_plan(spark, folder).merged_catalog
 
 
 def brand_family_token_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which catalogue brand-family tokens have a saved vector."""
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     known = (
         p.t.saved_vectors.filter(F.col("model") == MODEL_BRAND_FAMILY)
         .select(F.col("token").alias("_known"))
@@ -228,33 +228,33 @@ def family_pleasure_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_sales_by_territory(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per territory and store over eligible lines."""
-    return emb.store_sales(_plan(spark, folder).lines)
+    return emb.store_sales(stage_plan(spark, folder).lines)
 
 
 def representative_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Stores whose loyalty baskets train the embeddings."""
-    return _plan(spark, folder).training_stores
+    return stage_plan(spark, folder).training_stores
 
 
 def training_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Training-store lines with their tokens, written as the training lines table."""
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     return _publish(spark, p.training_lines, folder, "training_lines", "training_lines")
 
 
 def purchase_sentences_brand_family(spark: SparkSession, folder: str) -> DataFrame:
     """One ordered brand-family sentence per (store, member) of the training stores."""
-    return emb.purchase_sentences(emb.brand_family_tokens(_plan(spark, folder).training_lines))
+    return emb.purchase_sentences(emb.brand_family_tokens(stage_plan(spark, folder).training_lines))
 
 
 def purchase_sentences_family(spark: SparkSession, folder: str) -> DataFrame:
     """One ordered Chinese family name sentence per (store, member) of the training stores."""
-    return emb.purchase_sentences(emb.family_tokens(_plan(spark, folder).training_lines))
+    return emb.purchase_sentences(emb.family_tokens(stage_plan(spark, folder).training_lines))
 
 
 def training_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens frequent enough to get a vector, per model."""
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     c = DEFAULT_CONFIG
     bf = emb.vocabulary(emb.brand_family_tokens(p.training_lines), c.brand_family_embedding.min_count)
     fam = emb.vocabulary(emb.family_tokens(p.training_lines), c.family_embedding.min_count)
@@ -264,7 +264,7 @@ def training_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _train_and_save(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    p = _plan(spark, folder, vectors="trained")
+    p = stage_plan(spark, folder, vectors="trained")
     trained = p.brand_family_vectors if model == MODEL_BRAND_FAMILY else p.family_vectors
     return trained.select("token", "vec")
 
@@ -281,14 +281,14 @@ def train_family_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def finest_amplitude_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trains brand-family vectors and scores every trained token on the premium axis."""
-    s = _plan(spark, folder, vectors="trained")
+    s = stage_plan(spark, folder, vectors="trained")
     emb.require_anchors(s.brand_family_vectors, s.t.anchor_pairs, ("premium",))
     return s.premium_amplitude
 
 
 def pleasure_score_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trains family vectors and scores every family from utility to pleasure."""
-    s = _plan(spark, folder, vectors="trained")
+    s = stage_plan(spark, folder, vectors="trained")
     emb.require_anchors(s.family_vectors, s.t.anchor_pairs, ("pleasure",))
     return s.family_pleasure_scores
 
@@ -298,52 +298,52 @@ def pleasure_score_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_pools(spark: SparkSession, folder: str) -> DataFrame:
     """Cities with eligible lines and the pool each belongs to (one city per pool)."""
-    return _plan(spark, folder).pools
+    return stage_plan(spark, folder).pools
 
 
 def member_ticket_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct tickets per member, city and store."""
-    return _plan(spark, folder).member_tickets
+    return stage_plan(spark, folder).member_tickets
 
 
 def item_city_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per city and item: top price, reach, quantity per ticket and discount weight."""
-    return _plan(spark, folder).item_city_stats
+    return stage_plan(spark, folder).item_city_stats
 
 
 def line_discounts(spark: SparkSession, folder: str) -> DataFrame:
     """Discount depth of each distinct purchase against the city's top price."""
-    return _plan(spark, folder).line_discounts
+    return stage_plan(spark, folder).line_discounts
 
 
 def discount_value(spark: SparkSession, folder: str) -> DataFrame:
     """Discount-seeking value per member and store."""
-    return _plan(spark, folder).discount_value
+    return stage_plan(spark, folder).discount_value
 
 
 def brand_family_rarity_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Rarity weight of each brand family within each city pool."""
-    return _plan(spark, folder).rarity_weights
+    return stage_plan(spark, folder).rarity_weights
 
 
 def finest_value(spark: SparkSession, folder: str) -> DataFrame:
     """Premium-taste value per member and store."""
-    return _plan(spark, folder).finest_value
+    return stage_plan(spark, folder).finest_value
 
 
 def pleasure_value(spark: SparkSession, folder: str) -> DataFrame:
     """Pleasure-buying value per member and store."""
-    return _plan(spark, folder).pleasure_value
+    return stage_plan(spark, folder).pleasure_value
 
 
 def customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """The three values per member and store, written as the customer value table."""
-    return _plan(spark, folder).customer_value
+    return stage_plan(spark, folder).customer_value
 
 
 def customer_value_pool_ten(spark: SparkSession, folder: str) -> DataFrame:
     """Customer values with cities pooled ten at a time."""
-    return _plan(spark, folder, POOL_TEN).customer_value
+    return stage_plan(spark, folder, POOL_TEN).customer_value
 
 
 # --- segments --------------------------------------------------------------------------------
@@ -351,27 +351,27 @@ def customer_value_pool_ten(spark: SparkSession, folder: str) -> DataFrame:
 
 def decile_scores(spark: SparkSession, folder: str) -> DataFrame:
     """City decile scores of the three values, scored stores only."""
-    return _plan(spark, folder).decile_scores
+    return stage_plan(spark, folder).decile_scores
 
 
 def segment_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Segment flags and smart and quick scores, without noise."""
-    return _plan(spark, folder).segment_flags
+    return stage_plan(spark, folder).segment_flags
 
 
 def customer_labels_no_noise(spark: SparkSession, folder: str) -> DataFrame:
     """One label per member and store with noise off, written as the label table."""
-    return _plan(spark, folder, NO_NOISE).customer_labels
+    return stage_plan(spark, folder, NO_NOISE).customer_labels
 
 
 def customer_labels(spark: SparkSession, folder: str) -> DataFrame:
     """One label per member and store with seeded score noise, written as the label table."""
-    return _plan(spark, folder, WITH_NOISE).customer_labels
+    return stage_plan(spark, folder, WITH_NOISE).customer_labels
 
 
 def discount_deciles_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Discount value and its city decile for every scored member and store; no model."""
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     c = p.config
     rows = p.member_tickets.join(p.discount_value, list(val.MEMBER_STORE), "left")
     rows = seg.exclude_stores(rows, c.excluded_store_prefixes, c.excluded_stores)
@@ -382,7 +382,7 @@ def discount_deciles_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_discount_members_per_city(spark: SparkSession, folder: str) -> DataFrame:
     """The ten member-store pairs with the highest discount value in each city."""
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     c = p.config
     rows = p.member_tickets.join(p.discount_value, list(val.MEMBER_STORE))
     rows = seg.exclude_stores(rows, c.excluded_store_prefixes, c.excluded_stores).filter(
@@ -400,7 +400,7 @@ def top_discount_members_per_city(spark: SparkSession, folder: str) -> DataFrame
 
 def label_counts_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """How the labels split each city's member-store rows."""
-    labels = _plan(spark, folder).customer_labels
+    labels = stage_plan(spark, folder).customer_labels
     counted = labels.groupBy("city_code", F.coalesce("label", F.lit("none")).alias("label")).agg(
         F.count(F.lit(1)).alias("pairs")
     )
@@ -409,7 +409,7 @@ def label_counts_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def members_with_several_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Members holding different labels at different stores."""
-    labels = _plan(spark, folder).customer_labels.filter(F.col("label").isNotNull())
+    labels = stage_plan(spark, folder).customer_labels.filter(F.col("label").isNotNull())
     return (
         labels.groupBy("member_card")
         .agg(F.count(F.lit(1)).alias("stores"), F.array_sort(F.collect_set("label")).alias("labels"))
@@ -420,7 +420,7 @@ def members_with_several_labels(spark: SparkSession, folder: str) -> DataFrame:
 def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
     """What each label means in each city: member-store rows, average tickets and the
     average of each of the three values (NULL values skipped), unlabelled rows as none."""
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     values = p.customer_value.select("member_card", "city_code", "store_code", "value_d", "value_f", "value_p")
     rows = p.customer_labels.join(values, ["member_card", "city_code", "store_code"], "left")
     return rows.groupBy("city_code", F.coalesce("label", F.lit("none")).alias("label")).agg(
@@ -435,7 +435,7 @@ def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
 def store_label_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Label shares among the scored members of each store, with the store's format, so
     store teams see which segments their loyal shoppers fall into."""
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     counted = p.customer_labels.groupBy("store_code", F.coalesce("label", F.lit("none")).alias("label")).agg(
         F.count(F.lit(1)).alias("pairs")
     )
@@ -459,7 +459,7 @@ def label_noise_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How many member-store labels the score noise decides: labels with noise under two
     seeds compared city by city, to judge whether the noise should stay on."""
     other_seed = DEFAULT_CONFIG.with_(rules=SegmentRules(noise=True, seed=WITH_NOISE.rules.seed + 1))
-    return label_changes(_plan(spark, folder, WITH_NOISE).customer_labels, _plan(spark, folder, other_seed).customer_labels)
+    return label_changes(stage_plan(spark, folder, WITH_NOISE).customer_labels, stage_plan(spark, folder, other_seed).customer_labels)
 
 
 def label_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -467,7 +467,7 @@ def label_transitions(spark: SparkSession, folder: str) -> DataFrame:
     halves = (DEFAULT_CONFIG.with_(window_end=date(2025, 7, 1)), DEFAULT_CONFIG.with_(window_start=date(2025, 7, 1)))
     # The two halves share nothing, so their stages are built at the same time.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        first, second = pool.map(lambda c: _plan(spark, folder, c).customer_labels, halves)
+        first, second = pool.map(lambda c: stage_plan(spark, folder, c).customer_labels, halves)
     a = first.select("member_card", "store_code", F.coalesce("label", F.lit("none")).alias("label_first"))
     b = second.select("member_card", "store_code", F.coalesce("label", F.lit("none")).alias("label_second"))
     return a.join(b, ["member_card", "store_code"]).groupBy("label_first", "label_second").agg(
@@ -477,7 +477,7 @@ def label_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def labels_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Exports labels as a CSV folder with a header and reads them back with their schema."""
-    labels = _plan(spark, folder).customer_labels
+    labels = stage_plan(spark, folder).customer_labels
     path = f"{run_dir(spark, 'labels_csv_roundtrip', folder)}/labels_csv"
     write_csv(labels, path, mode="overwrite")
     return read_csv(spark, path, CUSTOMER_LABELS)
@@ -515,7 +515,7 @@ def cell_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _label_counts(spark: SparkSession, folder: str) -> DataFrame:
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     shoppers = dash.period_shoppers(p.t.card_activity, p.periods)
     return dash.label_counts(dash.label_shoppers(shoppers, p.customer_labels, p.t.store_master))
 
@@ -544,7 +544,7 @@ def _promo_period(p: Segmentation) -> DataFrame:
 def label_shares(spark: SparkSession, folder: str, period_type: str | None = None,
                  date_start: date | None = None, date_end: date | None = None) -> DataFrame:
     """Label shares for one explicit range (by default the PROMO request)."""
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     period = (
         dash.explicit_period(spark, period_type, date_start, date_end)
         if period_type is not None
@@ -559,7 +559,7 @@ def _dashboard_table(spark: SparkSession, folder: str) -> str:
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Label shares for every requested period, replacing those periods in the dashboard table."""
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     rows = dash.dashboard(p.t.card_activity, p.customer_labels, p.t.store_master, p.periods)
     table = _dashboard_table(spark, folder)
     return publish_dashboard(rows, table, p.periods if is_complete(spark, table) else None)
@@ -574,7 +574,7 @@ def dashboard_period_upsert(spark: SparkSession, folder: str, period_type: str |
     table = _dashboard_table(spark, folder)
     if not is_complete(spark, table):
         dashboard_refresh(spark, folder)
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     period = (
         dash.explicit_period(spark, period_type, date_start, date_end)
         if period_type is not None
@@ -586,12 +586,12 @@ def dashboard_period_upsert(spark: SparkSession, folder: str, period_type: str |
 
 def segment_customers_saved_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job on saved vectors with noise off; writes every stage and the dashboard."""
-    return _plan(spark, folder).run()
+    return stage_plan(spark, folder).run()
 
 
 def segment_customers_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job with both embeddings trained here and noisy label scores."""
-    return _plan(spark, folder, WITH_NOISE, vectors="trained").run()
+    return stage_plan(spark, folder, WITH_NOISE, vectors="trained").run()
 
 
 def resume_segment_customers(spark: SparkSession, folder: str, stage_dir: str) -> Segmentation:
@@ -604,7 +604,7 @@ def resume_segment_customers(spark: SparkSession, folder: str, stage_dir: str) -
 
 def approx_item_city_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Item reach per city from approximate distinct counts."""
-    return apx.approx_item_city_stats(_plan(spark, folder).lines)
+    return apx.approx_item_city_stats(stage_plan(spark, folder).lines)
 
 
 def approx_period_shopper_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -614,7 +614,7 @@ def approx_period_shopper_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate deciles of the three values per city."""
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     c = p.config
     rows = seg.exclude_stores(p.customer_value, c.excluded_store_prefixes, c.excluded_stores)
     return apx.approx_value_quantiles(rows)
@@ -622,7 +622,7 @@ def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_decile_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Decile scores from approximate per-city quantiles."""
-    p = _plan(spark, folder)
+    p = stage_plan(spark, folder)
     c = p.config
     rows = seg.exclude_stores(p.customer_value, c.excluded_store_prefixes, c.excluded_stores)
     return apx.approx_decile_scores(rows)

@@ -109,12 +109,16 @@ def refresh_from_labels(spark: SparkSession, folder: str, labels: DataFrame) ->
     return publish_dashboard(rows, table, periods if is_complete(spark, table) else None)
 
 
-def dashboard_from_saved_labels(spark: SparkSession, folder: str, labels_path: str | None = None) -> DataFrame:
-    """The dashboard from labels that an earlier run stored, without scoring members again.
+def stored_labels(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Labels that an earlier run stored at ``path``; without one, those stored for this input,
+    which the first call stores."""
+    if path is None:
+        path = f"{run_dir(spark, 'stored-labels', folder)}/labels"
+        if not is_complete(spark, path):
+            store_labels(spark, folder, path)
+    return spark.read.schema(CUSTOMER_LABELS).parquet(path)
 
-    Without ``labels_path``, the labels stored for this input are used; the first run stores them.
-    """
-    path = labels_path or f"{run_dir(spark, 'stored-labels', folder)}/labels"
-    if labels_path is None and not is_complete(spark, path):
-        store_labels(spark, folder, path)
-    return refresh_from_labels(spark, folder, spark.read.schema(CUSTOMER_LABELS).parquet(path))
+
+def dashboard_from_saved_labels(spark: SparkSession, folder: str, labels_path: str | None = None) -> DataFrame:
+    """The dashboard from labels that an earlier run stored, without scoring members again."""
+    return refresh_from_labels(spark, folder, stored_labels(spark, folder, labels_path))
