@@ -46,18 +46,23 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def input_state(spark: SparkSession, folder: str) -> str:
-    """A digest of the names, sizes and times of all files below ``folder``.
-
-    Stage tables are kept in a folder named after it, so that tables computed from other
-    inputs are never taken for current ones.
-    """
+def input_files(spark: SparkSession, folder: str) -> list[str]:
+    """Name, size and time of every file below ``folder`` (or of the file of that name)."""
     fs, hpath = _hadoop_fs(spark, folder)
     found, files = [], fs.listFiles(hpath, True)
     while files.hasNext():
         file = files.next()
         found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()
+    return sorted(found)
+
+
+def input_state(spark: SparkSession, folder: str) -> str:
+    """A digest of ``input_files``.
+
+    Stage tables are kept in a folder named after it, so that tables computed from other
+    inputs are never taken for current ones.
+    """
+    return hashlib.sha1("\n".join(input_files(spark, folder)).encode("utf-8")).hexdigest()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
