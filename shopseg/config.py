@@ -46,6 +46,7 @@ class EmbeddingParams:
     iterations: int = 50
     seed: int = 42
     num_partitions: int = 1
+    tokens_per_task: int = 5_000_000
     max_sentence_length: int = 10000
 
 

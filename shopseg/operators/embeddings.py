@@ -7,6 +7,8 @@ check brings a few rows (the anchor tokens) to the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -95,6 +97,7 @@ def training_lines(lines: DataFrame, stores: DataFrame, catalog: DataFrame) -> D
 # --- sentences and vocabulary --------------------------------------------------------
 
 SENTENCE_KEYS = ("store_code", "member_card")
+PIECE_KEY = (*SENTENCE_KEYS, "piece", "part")
 TOKEN_ORDER = ("trxn_time", "ticket_id", "item_id", "token")
 
 
@@ -113,74 +116,49 @@ def family_tokens(lines: DataFrame) -> DataFrame:
     return token_lines(lines, family_token(F.col("family_chn_name")))
 
 
-def purchase_sentences(tokens: DataFrame, chunk: int = 1000) -> DataFrame:
-    """One ordered token list per (store, member): time, ticket, item, then token.
-
-    The ordering runs distributed (see ``sentence_pieces``); only bounded pieces are
-    gathered per sentence and joined end to end, so a very long history is never
-    sorted in one task. The result row itself holds the whole sentence.
-    """
-    pieces = sentence_pieces(tokens, chunk)
-    ordered = F.array_sort(F.collect_list(F.struct("part", "seq", "tokens")))
-    return pieces.groupBy(*SENTENCE_KEYS).agg(F.flatten(F.transform(ordered, lambda p: p["tokens"])).alias("tokens"))
-
-
-PIECE_SCHEMA = "store_code string, member_card string, part int, seq long, tokens array<string>"
-
-
-def _cut_pieces(chunk: int):
-    """Cuts each partition's sorted token rows into pieces of at most ``chunk`` tokens
-    that never span two (store, member) sentences, numbered in order."""
-    import pandas as pd
-
-    def cut(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        same = (pdf["store_code"] == pdf["store_code"].shift()) & (pdf["member_card"] == pdf["member_card"].shift())
-        run = (~same).cumsum()
-        piece = pdf.groupby(run).cumcount() // chunk
-        grouped = pdf.groupby([run, piece], sort=True)
-        first = grouped.first()
-        yield pd.DataFrame(
-            {
-                "store_code": first["store_code"].to_numpy(),
-                "member_card": first["member_card"].to_numpy(),
-                "part": first["_part"].to_numpy(),
-                "seq": range(len(first)),
-                "tokens": grouped["token"].agg(list).to_numpy(),
-            }
-        )
+def _end_to_end(order: str) -> Column:
+    """Token lists of a group joined end to end in the order of a column."""
+    return F.flatten(F.transform(F.array_sort(F.collect_list(F.struct(order, "tokens"))), lambda p: p["tokens"]))
 
-    return cut
 
+def day_lists(tokens: DataFrame) -> DataFrame:
+    """Each day's tokens per (store, member) in order of time, ticket, item and token.
 
-def sentence_pieces(tokens: DataFrame, chunk: int) -> DataFrame:
-    """Sentences as consecutive pieces of at most ``chunk`` tokens, each tagged with its
-    range partition and its place there, which together give sentence order.
-
-    Token rows are range-partitioned on the full sentence order (store, member, time,
-    ticket, item, token), so even the history of a card shared by a tenth of all
-    shoppers is spread over many tasks; each task cuts its sorted rows into pieces.
+    Sorting happens within a day of one card at one store, so the history of a card shared by
+    a tenth of all shoppers is spread over many tasks.
     """
-    order = [*SENTENCE_KEYS, *TOKEN_ORDER]
-    ranged = (
-        tokens.select(*order)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
+    ordered = F.array_sort(F.collect_list(F.struct(*TOKEN_ORDER)))
+    return tokens.groupBy(*SENTENCE_KEYS, F.to_date("trxn_time").alias("day")).agg(
+        F.transform(ordered, lambda t: t["token"]).alias("tokens")
     )
-    return ranged.mapInPandas(_cut_pieces(chunk), PIECE_SCHEMA)
+
+
+def purchase_sentences(tokens: DataFrame) -> DataFrame:
+    """One ordered token list per (store, member): time, ticket, item, then token."""
+    return day_lists(tokens).groupBy(*SENTENCE_KEYS).agg(_end_to_end("day").alias("tokens"))
 
 
 def training_corpus(tokens: DataFrame, chunk: int) -> DataFrame:
-    """Training sentences as pieces of at most ``chunk`` tokens, in sentence order.
+    """Training sentences in sentence order, in pieces of at most ``chunk`` tokens.
 
-    Word2Vec cuts longer sentences into pieces of the same bound, so training sees the
-    same kind of windows; the fixed order makes a seeded fit repeat.
+    Word2Vec cuts longer sentences at the same bound, so training sees the same kind of windows.
+    Days are joined until the sentence passes another ``chunk`` tokens, so no task holds more of
+    a long history than that and one day.
     """
-    return sentence_pieces(tokens, chunk).orderBy(*SENTENCE_KEYS, "part", "seq").select(*SENTENCE_KEYS, "tokens")
+    days = day_lists(tokens)
+    earlier = Window.partitionBy(*SENTENCE_KEYS).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.size("tokens")).over(earlier), F.lit(0))
+    joined = (
+        days.withColumn("piece", F.floor(before / F.lit(chunk)))
+        .groupBy(*SENTENCE_KEYS, "piece")
+        .agg(_end_to_end("day").alias("_tokens"))
+    )
+    starts = F.sequence(F.lit(1), F.size("_tokens"), F.lit(chunk))
+    return (
+        joined.select(*SENTENCE_KEYS, "piece", "_tokens", F.posexplode(starts).alias("part", "_start"))
+        .select(*PIECE_KEY, F.slice("_tokens", F.col("_start"), chunk).alias("tokens"))
+        .orderBy(*PIECE_KEY)
+    )
 
 
 def vocabulary(tokens: DataFrame, min_count: int) -> DataFrame:
@@ -190,15 +168,28 @@ def vocabulary(tokens: DataFrame, min_count: int) -> DataFrame:
     )
 
 
+def training_tasks(corpus: DataFrame, params: EmbeddingParams) -> int:
+    """Tasks that train side by side: more of them for a larger corpus."""
+    tokens = corpus.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    return max(params.num_partitions, math.ceil(tokens / params.tokens_per_task))
+
+
 def train_embeddings(corpus: DataFrame, params: EmbeddingParams) -> DataFrame:
-    """Fits Word2Vec (skip-gram) on token lists and returns (token, vec array<double>)."""
+    """Fits Word2Vec (skip-gram) on token lists and returns (token, vec array<double>).
+
+    Each pass trains the pieces of every task side by side and averages their vectors. One task,
+    enough for ``tokens_per_task`` tokens, gives the same vectors again for the same seed and
+    corpus; several tasks do not, as those of one executor update its copy of the vectors together.
+    """
+    tasks = training_tasks(corpus, params)
+    corpus = corpus.repartition(tasks, *PIECE_KEY).sortWithinPartitions(*PIECE_KEY)
     w2v = Word2Vec(
         vectorSize=params.vector_size,
         windowSize=params.window,
         minCount=params.min_count,
         maxIter=params.iterations,
         seed=params.seed,
-        numPartitions=params.num_partitions,
+        numPartitions=tasks,
         maxSentenceLength=params.max_sentence_length,
         inputCol="tokens",
         outputCol="_embedding",

@@ -29,7 +29,7 @@ from shopseg.schemas import CUSTOMER_LABELS
 from shopseg.sources.files import read_csv, write_csv
 from shopseg.sources.storage import input_state, is_complete, run_dir, write_parquet, write_stage
 from shopseg.sources.tables import InputTables
-from shopseg.sources.vectors import check_vectors
+from shopseg.sources.vectors import check_vectors, save_vectors
 
 NO_NOISE = DEFAULT_CONFIG
 WITH_NOISE = DEFAULT_CONFIG.with_(rules=SegmentRules(noise=True))
@@ -263,10 +263,15 @@ def training_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def trained_vectors_path(spark: SparkSession, folder: str, model: str) -> str:
+    """Where the vectors last trained on ``folder`` lie, also for later processes."""
+    return f"{run_dir(spark, 'trained-vectors', folder)}/{model}"
+
+
 def _train_and_save(spark: SparkSession, folder: str, model: str) -> DataFrame:
     p = stage_plan(spark, folder, vectors="trained")
     trained = p.brand_family_vectors if model == MODEL_BRAND_FAMILY else p.family_vectors
-    return trained.select("token", "vec")
+    return save_vectors(trained, trained_vectors_path(spark, folder, model), mode="overwrite").select("token", "vec")
 
 
 def train_brand_family_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -189,7 +189,8 @@ class Segmentation:
             if model == MODEL_BRAND_FAMILY
             else emb.family_tokens(self.training_lines)
         )
-        corpus = emb.training_corpus(tokens, params.max_sentence_length)
+        # Written once, as training reads it several times.
+        corpus = self._stage(self._v(f"{model}_sentences"), lambda: emb.training_corpus(tokens, params.max_sentence_length))
         return emb.train_embeddings(corpus, params).select(F.lit(model).alias("model"), "token", "vec")
 
     @cached_property

@@ -97,7 +97,7 @@ def test_vector_checks(spark):
 
 
 def test_word2vec_is_reproducible_and_covers_vocabulary(spark, sf001):
-    plan = jobs._plan(spark, sf001, vectors="trained")
+    plan = jobs.stage_plan(spark, sf001, vectors="trained")
     tokens = emb.family_tokens(plan.training_lines)
     params = plan.config.family_embedding
     corpus = emb.training_corpus(tokens, params.max_sentence_length)
@@ -111,7 +111,7 @@ def test_word2vec_is_reproducible_and_covers_vocabulary(spark, sf001):
 
 @pytest.mark.parametrize("name", ["eligible_receipt_lines", "customer_value", "customer_labels_no_noise", "dashboard_refresh"])
 def test_plans_stay_in_the_jvm(spark, sf001, name):
-    plan = jobs._plan(spark, sf001)
+    plan = jobs.stage_plan(spark, sf001)
     df = {
         "eligible_receipt_lines": lambda: __import__("shopseg.operators.lines", fromlist=["x"]).eligible_receipt_lines(
             plan.t.receipt_lines, plan.t.item_master, plan.config.window_start, plan.config.window_end),
