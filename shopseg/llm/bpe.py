@@ -27,7 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shopseg.llm.common import Scratch
+
 LEXICON_WORDS = 32_768
+#: Steps of the histogram of word counts for each doubling of the count.
+COUNT_STEPS = 16
 MEMORY_WORDS = 400_000  # distinct words a task remembers at a time
 FLUSH_ROWS = 500
 #: Python counts these four controls as white space, the vocabulary's pattern does not.
@@ -148,7 +152,11 @@ class Lexicon:
 
 
 def frequent_words(documents: DataFrame, vocabulary_text: str, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all documents, at most ``limit``."""
+    """The most frequent words of all documents, at most ``limit``.
+
+    A histogram of counts, of fixed size, gives the least count that a word needs, so only the
+    chosen words reach the driver. Words of about the same count are taken or left together.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary_text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,8 +174,18 @@ def frequent_words(documents: DataFrame, vocabulary_text: str, limit: int = LEXI
                     yield flush()
         yield flush()
 
+    scratch = Scratch(documents.sparkSession)
     counts = documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    counts = scratch.write(counts.select("word", F.floor(F.log2("n") * COUNT_STEPS).alias("step")), "word-counts")
+    least, words = None, 0
+    for row in sorted(counts.groupBy("step").count().collect(), reverse=True):
+        words += row["count"]
+        if words > limit:
+            break
+        least = row["step"]
+    found = [] if least is None else [r["word"] for r in counts.filter(F.col("step") >= least).select("word").collect()]
+    scratch.drop(counts)
+    return found
 
 
 def encode_documents(documents: DataFrame, vocabulary_path: str, with_ids: bool = False) -> DataFrame:
