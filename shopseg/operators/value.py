@@ -149,23 +149,23 @@ def item_finest(catalog: DataFrame, amplitudes: DataFrame) -> DataFrame:
 
 
 def finest_value(lines: DataFrame, pools: DataFrame, catalog: DataFrame, amplitudes: DataFrame, weights: DataFrame) -> DataFrame:
-    """``value_f``: rarity-weighted mean premium amplitude; quantity plays no part."""
+    """``value_f``: rarity-weighted mean premium amplitude; quantity plays no part.
+
+    Amplitudes meet their weights in a table of items by pool, whose size the assortment bounds,
+    so lines are joined once.
+    """
     w = weights.select("pool_id", F.col("brand_family").alias("brand_family_"), "weight")
-    items = item_finest(catalog, amplitudes)
+    items = (
+        item_finest(catalog, amplitudes)
+        .join(fixed_broadcast(pools.select("pool_id").distinct()))
+        .join(w, ["pool_id", "brand_family_"], "left")
+        .select("pool_id", "item_id", (F.col("weight") * F.col("amplitude")).alias("_wx"), F.col("weight").alias("_w"))
+        .distinct()
+    )
     per_line = (
         with_pool(lines, pools)
         .select("pool_id", "store_code", "ticket_id", "item_id", "member_card")
-        .join(items, "item_id")
-        .join(w, ["pool_id", "brand_family_"], "left")
-        .select(
-            "pool_id",
-            "store_code",
-            "ticket_id",
-            "item_id",
-            "member_card",
-            (F.col("weight") * F.col("amplitude")).alias("_wx"),
-            F.col("weight").alias("_w"),
-        )
+        .join(items, ["pool_id", "item_id"])
         .distinct()
     )
     return per_line.groupBy(*MEMBER_STORE).agg(
