@@ -566,8 +566,7 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Label shares for every requested period, replacing those periods in the dashboard table."""
     p = stage_plan(spark, folder)
     rows = dash.dashboard(p.t.card_activity, p.customer_labels, p.t.store_master, p.periods)
-    table = _dashboard_table(spark, folder)
-    return publish_dashboard(rows, table, p.periods if is_complete(spark, table) else None)
+    return publish_dashboard(rows, _dashboard_table(spark, folder), p.periods)
 
 
 def dashboard_period_upsert(spark: SparkSession, folder: str, period_type: str | None = None,

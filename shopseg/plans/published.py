@@ -106,7 +106,7 @@ def refresh_from_labels(spark: SparkSession, folder: str, labels: DataFrame) ->
     periods = dash.reporting_periods(t.report_periods)
     table = f"{run_dir(spark, 'dashboard-from-labels', folder)}/dashboard"
     rows = dash.dashboard(t.card_activity, labels, t.store_master, periods)
-    return publish_dashboard(rows, table, periods if is_complete(spark, table) else None)
+    return publish_dashboard(rows, table, periods)
 
 
 def stored_labels(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

@@ -345,12 +345,20 @@ def publish_dashboard(rows: DataFrame, path: str, refreshed: DataFrame | None =
     """Writes dashboard rows partitioned by period type and returns the table.
 
     ``refreshed`` lists the periods that ``rows`` replace; all other periods of the table
-    stay. A refreshed period without activity is left without rows. Without ``refreshed``
-    the table is replaced whole.
+    stay, also when an earlier refresh stopped while it replaced the table. A refreshed period
+    without activity is left without rows. Without ``refreshed`` the table is replaced whole.
     """
+    spark, schema, following = rows.sparkSession, rows.schema, f"{path}_next"
+
+    def replace(table: DataFrame) -> None:
+        table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period_type").parquet(path)
+
     if refreshed is not None:
-        kept = read_dashboard(rows.sparkSession, path, rows.schema).join(refreshed.select("period_type").distinct(), "period_type", "left_anti")
-        # The table is read and replaced, so its new contents are written elsewhere first.
-        rows = write_stage(rows.unionByName(kept.select(*rows.columns)), f"{path}_next")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period_type").parquet(path)
-    return read_dashboard(rows.sparkSession, path, rows.schema)
+        if not is_complete(spark, path) and is_complete(spark, following):
+            replace(read_dashboard(spark, following, schema))
+        if is_complete(spark, path):
+            kept = read_dashboard(spark, path, schema).join(refreshed.select("period_type").distinct(), "period_type", "left_anti")
+            # The table is read and replaced, so its new contents are written elsewhere first.
+            rows = write_stage(rows.unionByName(kept.select(*rows.columns)), following)
+    replace(rows)
+    return read_dashboard(spark, path, schema)

@@ -27,6 +27,19 @@ def test_refreshed_period_without_activity_leaves_no_rows(spark, tmp_path):
     assert [r["period_type"] for r in left.collect()] == ["B"]
 
 
+def test_periods_survive_a_refresh_that_stopped(spark, tmp_path):
+    columns = [c for c in DASHBOARD_COLUMNS if c != "period_type"]
+    table = spark.createDataFrame([("A",), ("B",), ("C",)], "period_type string").selectExpr("period_type", *[f"'1' AS {c}" for c in columns])
+    path = tmp_path / "dashboard"
+    publish_dashboard(table, str(path))
+    publish_dashboard(table.where("period_type = 'A'"), str(path), table.where("period_type = 'A'"))
+    # As a refresh leaves the table that stops while replacing it.
+    (path / "_SUCCESS").unlink()
+    shutil.rmtree(path / "period_type=C")
+    left = publish_dashboard(table.where("period_type = 'B'"), str(path), table.where("period_type = 'B'"))
+    assert sorted(r["period_type"] for r in left.collect()) == ["A", "B", "C"]
+
+
 def test_changed_inputs_have_another_state(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "t.parquet"))
     before = input_state(spark, str(tmp_path))
