@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
+from shopseg.plans import jobs
 from shopseg.plans.segmentation import publish_dashboard
-from shopseg.schemas import DASHBOARD_COLUMNS
+from shopseg.schemas import DASHBOARD_COLUMNS, INPUT_SCHEMAS
 from shopseg.sources.files import read_csv, write_csv
-from shopseg.sources.storage import input_state
+from shopseg.sources.storage import input_state, run_dir
 from shopseg.streaming import jobs as streaming
 
 
@@ -53,3 +55,17 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     shutil.copy(f"{sf0001}/item_master.parquet", tmp_path / "item_master.parquet")
     one, several = (streaming.streaming_daily_store_sales(spark, f).count() for f in (sf0001, str(tmp_path)))
     assert one == several > 0
+
+
+def test_ingest_writes_each_line_once(spark, tmp_path):
+    values = {"member_card": "if(id % 4 = 0, NULL, 'm')", "member_account": "'a'", "dept_code": "'10'", "sales_qty": "id % 5", "pos_group": "1",
+              "trxn_date": "DATE'2025-03-01'", "ticket_id": "id div 2"}
+    schema = INPUT_SCHEMAS["receipt_lines"]
+    lines = spark.range(40).selectExpr(*[f"cast({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema])
+    lines.write.parquet(str(tmp_path / "receipt_lines.parquet"))
+    summary = {r["reason"]: (r["lines"], r["tickets"]) for r in jobs.ingest_receipt_lines_validated(spark, str(tmp_path)).collect()}
+    assert summary == {"ok": (24, 18), "missing_card": (10, 10), "bad_quantity": (6, 6)}
+    base = run_dir(spark, "ingest_receipt_lines_validated", str(tmp_path))
+    assert sorted(os.listdir(base)) == ["clean_lines", "quarantined_lines"]
+    clean, quarantined = (spark.read.parquet(f"{base}/{table}") for table in ("clean_lines", "quarantined_lines"))
+    assert "reason" not in clean.columns and (clean.count(), quarantined.count()) == (24, 16)
