@@ -12,6 +12,7 @@ from shopseg.functions.text import brand_family_token, family_token, strip_brack
 from shopseg.operators import catalog as cat
 from shopseg.operators import dashboard as dash
 from shopseg.operators import embeddings as emb
+from shopseg.operators import joins
 from shopseg.operators import segments as seg
 from shopseg.operators import value as val
 
@@ -296,3 +297,28 @@ def test_clock_time(spark):
     )
     got = [r[0] for r in df.select(clock_time(F.col("ts"))).collect()]
     assert got == ["00:00:00", "09:07:03", "23:59:59", None]
+
+
+def test_lines_are_dealt_by_rows_before_they_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 10)
+    rows = [("C1", i % 3, i // 2, f"m{i % 4}", float(i), 2.0) for i in range(200)]
+    lines = spark.createDataFrame(rows, "city_code string, item_id long, ticket_id long, member_card string, price double, sales_qty double")
+    stats = val.item_city_stats(lines)
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "hashpartitioning(city_code#" in plan and ", 20)" in plan
+    assert "Expand" not in plan
+    got = {r["item_id"]: (r["max_price"], r["tickets_num"], r["member_card_num"], r["total_num"]) for r in stats.collect()}
+    assert got == {0: (198.0, 67, 4, 134.0), 1: (199.0, 67, 4, 134.0), 2: (197.0, 66, 4, 132.0)}
+
+
+def test_items_with_two_catalogue_rows_count_both_once(spark):
+    lines = spark.createDataFrame(
+        [("C1", "S", 1, 7, "m"), ("C1", "S", 1, 7, "m"), ("C1", "S", 2, 8, "m"), ("C1", "S", 2, 9, "m")],
+        "city_code string, store_code string, ticket_id long, item_id long, member_card string",
+    )
+    pools = spark.createDataFrame([("C1", 0)], "city_code string, pool_id int")
+    catalog = spark.createDataFrame([(7, "A"), (7, "B"), (7, "B"), (8, "A"), (8, None)], "item_id long, brand_family_ string")
+    amplitudes = spark.createDataFrame([("A", 1.0), ("B", -0.5)], "brand_family_ string, amplitude double")
+    weights = spark.createDataFrame([(0, "A", 1.0), (0, "B", 2.0)], "pool_id int, brand_family string, weight double")
+    (row,) = val.finest_value(lines, pools, catalog, amplitudes, weights).collect()
+    assert row["value_f"] == pytest.approx((1.0 - 1.0 + 1.0) / (1.0 + 2.0 + 1.0))
