@@ -1,6 +1,6 @@
 """Approximate variants for very large histories: sketches instead of exact distinct
-counts and sorts. All of them aggregate map-side, so a hot key never has to be
-gathered in one place."""
+counts and sorts. Quantiles and cards aggregate map-side, so a hot city or cell never has
+to be gathered in one place."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopseg.functions.scoring import VALUE_DECIMALS
+from shopseg.operators.joins import dealt, parts_of
 from shopseg.operators.value import scored_lines
 
 VALUE_NAMES = ("value_d", "value_f", "value_p")
@@ -19,9 +20,13 @@ EDGE_GRID = 4000
 
 
 def approx_item_city_stats(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Item reach per city from HyperLogLog++ distinct counts (never below 1)."""
+    """Item reach per city from HyperLogLog++ distinct counts (never below 1).
+
+    A sketch is far larger than a line, so lines are shuffled and each item has one sketch only.
+    """
+    sold = scored_lines(lines).select("city_code", "item_id", "ticket_id", "member_card", "sales_qty")
     stats = (
-        scored_lines(lines)
+        dealt(sold, parts_of(lines), "city_code", "item_id")
         .groupBy("city_code", "item_id")
         .agg(
             F.approx_count_distinct("ticket_id", rsd).alias("_tickets"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopseg.config import SegmentRules
 from shopseg.functions.text import brand_family_token, family_token, strip_bracketed, strip_edges
+from shopseg.operators import approx as apx
 from shopseg.operators import catalog as cat
 from shopseg.operators import dashboard as dash
 from shopseg.operators import embeddings as emb
@@ -322,3 +323,12 @@ def test_items_with_two_catalogue_rows_count_both_once(spark):
     weights = spark.createDataFrame([(0, "A", 1.0), (0, "B", 2.0)], "pool_id int, brand_family string, weight double")
     (row,) = val.finest_value(lines, pools, catalog, amplitudes, weights).collect()
     assert row["value_f"] == pytest.approx((1.0 - 1.0 + 1.0) / (1.0 + 2.0 + 1.0))
+
+
+def test_sketches_are_made_after_the_shuffle(spark):
+    rows = [("C1", i % 3, i // 2, f"m{i % 4}", 2.0) for i in range(60)]
+    lines = spark.createDataFrame(rows, "city_code string, item_id long, ticket_id long, member_card string, sales_qty double")
+    stats = apx.approx_item_city_stats(lines)
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 1
+    assert sorted(r["member_card_num"] for r in stats.collect()) == [4, 4, 4]
