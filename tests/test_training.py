@@ -6,6 +6,7 @@ import pytest
 
 from shopseg.config import BRAND_FAMILY_EMBEDDING, EmbeddingParams
 from shopseg.operators import embeddings as emb
+from shopseg.operators.skipgram import neighbour_counts
 from shopseg.plans import jobs
 from shopseg.plans.taste import score_new_vectors
 from shopseg.sources.vectors import load_vectors
@@ -49,6 +50,20 @@ def test_larger_corpus_trains_in_more_tasks(spark, purchases):
     assert {r["piece"] for r in corpus.select("piece").distinct().collect()} == {0, 1}
 
 
+def test_several_tasks_give_the_same_vectors_again(spark, purchases):
+    corpus = emb.training_corpus(purchases, 10000)
+    params = EmbeddingParams(vector_size=8, min_count=5, num_partitions=4)
+    first, again = (sorted(map(tuple, emb.train_embeddings(corpus, params).collect())) for _ in range(2))
+    assert len(first) == 20 and first == again
+
+
+def test_neighbours_are_counted_within_sentences(spark):
+    sentences = spark.createDataFrame([(["a", "rare", "b", "a"],), (["b"],), ([],), (["c", "a"],)], "tokens array<string>")
+    found = {r["token"]: dict(zip(r["neighbours"], r["counts"])) for r in neighbour_counts(sentences, ["a", "b", "c"], 2).collect()}
+    # Next neighbours count 2, those one further 1; a pair of equal tokens counts from both ends.
+    assert found == {0: {0: 2, 1: 4, 2: 2}, 1: {0: 4}, 2: {0: 2}}
+
+
 def test_trained_vectors_are_kept(spark, sf001):
     trained = jobs.train_family_vectors(spark, sf001)
     kept = load_vectors(spark, jobs.trained_vectors_path(spark, sf001, "family"))
