@@ -197,6 +197,15 @@ def test_deciles_monotone_and_partition_independent(spark):
         assert all(x[1] <= y[1] for x, y in zip(pts, pts[1:]))
 
 
+def test_rows_are_not_moved_for_their_deciles(spark, capsys):
+    rows = [(f"m{i}", "C", "S", float(i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "member_card string, city_code string, store_code string, value_d double")
+    seg.decile_scores(df, value_cols=("value_d",)).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning(city_code" in plan
+    assert "hashpartitioning(member_card" not in plan
+
+
 LABEL_CASES = [
     # value_d, value_f, d, f, p, label
     (0.1, 0.1, 0.1, 1.0, 0.5, "smart"),
