@@ -341,3 +341,19 @@ def test_sketches_are_made_after_the_shuffle(spark):
     plan = stats._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 1
     assert sorted(r["member_card_num"] for r in stats.collect()) == [4, 4, 4]
+
+
+def test_a_visit_is_moved_once_for_all_its_periods(spark, capsys):
+    visits = [("m1", date(2025, 6, 1)), ("m1", date(2025, 6, 9)), ("m2", date(2025, 6, 9)), (None, date(2025, 6, 1)), ("m3", date(2025, 7, 1))]
+    activity = spark.createDataFrame(
+        [(card, "B", "S", "T", "C", day) for card, day in visits],
+        "card_account string, brandname string, store_code string, territoryname string, categoryname string, ticket_date date",
+    )
+    spans = [("MONTH", date(2025, 6, 1), date(2025, 7, 1)), ("DAY", date(2025, 6, 1), date(2025, 6, 2)), (None, date(2025, 6, 9), date(2025, 6, 10))]
+    periods = spark.createDataFrame(spans, "period_type string, date_start date, date_end date")
+    found = dash.period_shoppers(activity, periods)
+    got = sorted((str(r["period_type"]), str(r["member_card"])) for r in found.collect())
+    assert got == [("DAY", "None"), ("DAY", "m1"), ("MONTH", "None"), ("MONTH", "m1"), ("MONTH", "m2"), ("None", "m1"), ("None", "m2")]
+    assert dash.period_shoppers(activity, periods.limit(0)).count() == 0
+    found.explain()
+    assert "hashpartitioning(period_type" not in capsys.readouterr().out
