@@ -380,3 +380,19 @@ def test_tickets_are_counted_where_their_lines_were_dealt(spark):
     tickets = val.member_tickets(lines)
     assert _plan(tickets).count("Exchange") == _plan(tickets).count("REPARTITION_BY_NUM") == 1
     assert sorted(map(tuple, tickets.collect())) == [("m1", "C1", "S1", 3), ("m1", "C1", "S2", 1)]
+
+
+def test_lines_are_moved_once_for_their_premium_value(spark):
+    lines = _value_lines(spark)
+    pools = val.city_pools(lines)
+    catalog = spark.createDataFrame([(1, "X_n"), (2, "Y_n")], "item_id long, brand_family_ string")
+    amplitudes = spark.createDataFrame([("X_n", 0.5)], "brand_family_ string, amplitude double")
+    weights = spark.createDataFrame([(0, "X_n", 1.0), (0, "Y_n", 1.0)], "pool_id int, brand_family string, weight double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(val.finest_value(lines, pools, catalog, amplitudes, weights))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = [p for p in plan.splitlines() if "Exchange hashpartitioning(pool_id" in p and ", item_id" in p]
+    assert len(moved) == 2 and all("REPARTITION_BY_NUM" in p for p in moved)
